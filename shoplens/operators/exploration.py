@@ -9,6 +9,8 @@ never over orders or customers.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,7 +149,8 @@ def customer_gmv_histogram(valid: DataFrame, cap_p: float = 0.99, bins: int = HI
 def customer_concentration(valid: DataFrame, fraction: float = TOP_CUSTOMER_FRACTION) -> DataFrame:
     """Revenue share of the top ``ceil(fraction * customers)`` customers."""
     per_customer = gmv_by_customer(valid).select("gmv")
-    top = top_k_sum(per_customer, "gmv", F.ceil(F.col("n") * F.lit(fraction)))
+    # Exact decimal arithmetic: ceil(0.2 * 35) is 7, not 8.
+    top = top_k_sum(per_customer, "gmv", F.ceil(F.col("n") * F.lit(Decimal(str(fraction)))))
     return top.select(
         F.col("n").cast("long").alias("customers"),
         F.col("k").cast("long").alias("top_customers"),
