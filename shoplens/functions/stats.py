@@ -30,6 +30,10 @@ from shoplens.functions.cleaning import col_
 
 DEFAULT_BUCKETS = 128
 SKETCH_ACCURACY = 10_000
+# Largest number of distinct values per group that Spark's built-in exact
+# ``percentile`` may hold in its per-group value -> count map (a few tens of
+# MB).  Larger groups use the bucketed rank selection.
+MAX_PERCENTILE_BUFFER = 1_000_000
 
 
 def _bucket_bounds(v: Column, buckets: int, accuracy: int = SKETCH_ACCURACY) -> Column:
@@ -64,6 +68,7 @@ def exact_percentiles(
     ps: Sequence[float],
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    max_buffer: int | None = MAX_PERCENTILE_BUFFER,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group.
 
@@ -72,15 +77,27 @@ def exact_percentiles(
     neighbouring ranks (the usual 'linear' definition).  Output columns:
     the group columns, ``p``, ``value`` and ``n``.  Groups without values
     have no rows.
+
+    A first, cheap pass estimates the distinct values of the largest group
+    (HyperLogLog).  When that is at most ``max_buffer`` (with a safety
+    margin), Spark's built-in exact ``percentile`` runs as one aggregate; its
+    buffer is a value -> count map, so its size is bounded by that check.
+    Otherwise the bucketed rank selection runs, which never holds a group in
+    one buffer.  Both give the same numbers.
     """
     g = list(group_cols)
     vals = df.select(*g, col_(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    stats = vals.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"), _bucket_bounds(F.col("_v"), buckets).alias("_bounds")
-    )
+    if max_buffer and _largest_group_distinct(vals, g) <= max_buffer:
+        return _builtin_percentiles(vals, ps, g)
+    # Everything below derives from the tie-collapsed table, so the input is
+    # scanned once.  Bucket bounds come from the distinct values, which is
+    # what the ranking window partitions.
     counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    stats = counted.groupBy(*g).agg(
+        F.sum("_c").alias("n"), _bucket_bounds(F.col("_v"), buckets).alias("_bounds")
+    )
     bucketed = _attach(counted, stats.select(*g, "_bounds"), g).withColumn(
         "_b", _bucket_index(F.col("_v"), F.col("_bounds"))
     ).drop("_bounds")
@@ -126,6 +143,24 @@ def exact_percentiles(
     )
 
 
+def _largest_group_distinct(vals: DataFrame, g: list[str]) -> int:
+    """Upper estimate of distinct values in the largest group (a few numbers collected)."""
+    per_group = vals.groupBy(*g).agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
+    top = per_group.agg(F.max("_d")).collect()[0][0]
+    return int((top or 0) * 1.25)
+
+
+def _builtin_percentiles(vals: DataFrame, ps: Sequence[float], g: list[str]) -> DataFrame:
+    qs = [float(p) for p in ps]
+    agg = vals.groupBy(*g).agg(
+        F.percentile("_v", F.array(*[F.lit(p) for p in qs])).alias("_q"), F.count(F.lit(1)).alias("n")
+    )
+    return agg.select(*g, F.posexplode("_q").alias("_i", "value"), "n").select(
+        *g, F.element_at(F.array(*[F.lit(p) for p in qs]), F.col("_i") + 1).alias("p"), "value",
+        F.col("n").cast("long").alias("n"),
+    )
+
+
 def positions(
     df: DataFrame,
     order_cols: Sequence,

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import exploration as ex
 from shoplens.operators import mining, prepare
+from shoplens.operators import forecast as fc
+from shoplens.operators import segmentation as seg
 from shoplens.sources.raw import read_raw_tables
 
 BASE = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
@@ -179,5 +181,78 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.cohort_retention_matrix(mining.cohort_retention(_valid(spark, data_dir)))
 
 
-__all__ = [name for name, obj in list(globals().items()) if callable(obj) and not name.startswith("_")
-           and getattr(obj, "__module__", None) == __name__]
+
+
+# Segmentation -------------------------------------------------------------------
+
+def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.customer_rfm(_valid(spark, data_dir))
+
+
+def rfm_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.rfm_scaled(seg.customer_rfm(_valid(spark, data_dir)))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.customer_segments(seg.rfm_scaled(seg.customer_rfm(_valid(spark, data_dir))))
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.cluster_sizes(customer_segments(spark, data_dir))
+
+
+def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.cluster_profile(customer_segments(spark, data_dir))
+
+
+def cluster_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seg.cluster_revenue_share(customer_segments(spark, data_dir))
+
+
+def segment_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    valid = _valid(spark, data_dir, "dominant_category")
+    segments = seg.customer_segments(seg.rfm_scaled(seg.customer_rfm(valid)))
+    return seg.segment_category_mix(valid, segments)
+
+
+def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    fact = prepare.build_fact_orders(raw, columns=(*BASE, "payment_value", "dominant_category"))
+    return seg.customer_profile(prepare.valid_orders(fact), raw.customers)
+
+
+# Demand forecast -------------------------------------------------------------------
+
+def _demand_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    fact = prepare.build_fact_orders(
+        _raw(spark, data_dir), columns=("order_id", "order_purchase_timestamp", "dominant_category")
+    )
+    return fc.monthly_category_demand(fact)
+
+
+def monthly_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _demand_series(spark, data_dir)
+
+
+def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_features(_demand_series(spark, data_dir))
+
+
+def forecast_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_predictions(_demand_series(spark, data_dir))
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_metrics(_demand_series(spark, data_dir))
+
+
+def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.demand_forecast_backtest(_demand_series(spark, data_dir))
+
+
+def forecast_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_model_params(_demand_series(spark, data_dir))
+
+
+def forecast_backtest_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fc.forecast_backtest_tail(_demand_series(spark, data_dir))
