@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.operators import delay
 from shoplens.operators import exploration as ex
 from shoplens.operators import mining, prepare
 from shoplens.operators import forecast as fc
@@ -256,3 +257,66 @@ def forecast_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.forecast_backtest_tail(_demand_series(spark, data_dir))
+
+
+# Late-delivery risk -------------------------------------------------------------------
+
+DELAY_FACT = (
+    "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+    "order_delivered_timestamp", "order_estimated_delivery_date", "items", "payment_value", "dominant_category",
+    "customer_state",
+)
+
+
+def _delay_fact(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    return prepare.build_fact_orders(_raw(spark, data_dir), columns=(*DELAY_FACT, *extra))
+
+
+def late_delivery_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.late_delivery_labels(_delay_fact(spark, data_dir))
+
+
+def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.delay_features(_delay_fact(spark, data_dir))
+
+
+def delay_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.delay_cv_folds(_delay_fact(spark, data_dir))
+
+
+def delay_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.delay_oof_predictions(_delay_fact(spark, data_dir))
+
+
+def delay_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.delay_fold_metrics(delay_oof_predictions(spark, data_dir))
+
+
+def late_delivery_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.late_delivery_cv(delay_oof_predictions(spark, data_dir))
+
+
+def delay_best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.best_threshold(delay.scored_rows(delay_oof_predictions(spark, data_dir)))
+
+
+def delay_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = delay.scored_rows(delay_oof_predictions(spark, data_dir))
+    best = delay.best_threshold(scored).collect()
+    return delay.confusion_matrix(scored, best[0]["threshold"] if best else delay.DEFAULT_THRESHOLD)
+
+
+def delay_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.roc_curve(delay.scored_rows(delay_oof_predictions(spark, data_dir)))
+
+
+def delay_pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.pr_curve(delay.scored_rows(delay_oof_predictions(spark, data_dir)))
+
+
+def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.state_delivery_performance(_delay_fact(spark, data_dir, "delivery_lead_time_days"))
+
+
+def late_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delay.late_rate_by_category(_delay_fact(spark, data_dir, "delay_vs_estimated_days"))
