@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import delay
 from shoplens.operators import exploration as ex
-from shoplens.operators import mining, prepare
+from shoplens.operators import mining, perturb, prepare, quality
 from shoplens.operators import forecast as fc
 from shoplens.operators import segmentation as seg
 from shoplens.sources.raw import read_raw_tables
@@ -320,3 +320,29 @@ def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay.late_rate_by_category(_delay_fact(spark, data_dir, "delay_vs_estimated_days"))
+
+
+# Raw export checks and perturbations ------------------------------------------------
+
+def raw_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_quality_profile(_raw(spark, data_dir))
+
+
+def raw_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.raw_duplicate_rows(_raw(spark, data_dir))
+
+
+def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_references(_raw(spark, data_dir))
+
+
+def shift_dates_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return perturb.shift_dates_to_target(prepare.processed_orders(_raw(spark, data_dir).orders))
+
+
+def simulate_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return perturb.simulate_repeat_customers(prepare.processed_orders(_raw(spark, data_dir).orders))
+
+
+def simulate_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return perturb.simulate_cancellations(prepare.processed_orders(_raw(spark, data_dir).orders))
