@@ -48,6 +48,21 @@ BUILD_CANCEL_STATUS = "canceled"
 CANCEL_STATUSES = ("canceled", "cancelled")
 
 
+def typed_order_columns(cancel_status: str = BUILD_CANCEL_STATUS) -> list:
+    """The seven order columns typed: time texts parsed, cancelled deliveries cleared."""
+    return [
+        F.col("order_id"),
+        F.col("customer_id"),
+        F.col("order_status"),
+        parse_timestamp("order_purchase_timestamp").alias("order_purchase_timestamp"),
+        parse_timestamp("order_approved_at").alias("order_approved_at"),
+        F.when(F.lower("order_status") == F.lit(cancel_status), F.lit(None).cast("timestamp_ntz"))
+        .otherwise(parse_timestamp("order_delivered_timestamp"))
+        .alias("order_delivered_timestamp"),
+        parse_timestamp("order_estimated_delivery_date").alias("order_estimated_delivery_date"),
+    ]
+
+
 def processed_orders(orders: DataFrame, cancel_status: str = BUILD_CANCEL_STATUS) -> DataFrame:
     """Typed orders: the four time columns parsed, cancelled deliveries cleared.
 
@@ -56,18 +71,7 @@ def processed_orders(orders: DataFrame, cancel_status: str = BUILD_CANCEL_STATUS
     Where the status lower-cased equals ``cancel_status`` exactly, the
     delivery time is NULL.  Keys and status are copied as stored.
     """
-    delivered = parse_timestamp("order_delivered_timestamp")
-    return orders.select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        parse_timestamp("order_purchase_timestamp").alias("order_purchase_timestamp"),
-        parse_timestamp("order_approved_at").alias("order_approved_at"),
-        F.when(F.lower("order_status") == F.lit(cancel_status), F.lit(None).cast("timestamp_ntz"))
-        .otherwise(delivered)
-        .alias("order_delivered_timestamp"),
-        parse_timestamp("order_estimated_delivery_date").alias("order_estimated_delivery_date"),
-    )
+    return orders.select(*typed_order_columns(cancel_status))
 
 
 def category_catalog_map(products: DataFrame) -> DataFrame:
