@@ -30,6 +30,8 @@ from shoplens.functions.cleaning import col_
 
 DEFAULT_BUCKETS = 128
 SKETCH_ACCURACY = 10_000
+# Largest number of rows one task may rank or sum with a plain window.
+MAX_SINGLE_TASK_ROWS = 1_000_000
 # Largest number of distinct values per group that Spark's built-in exact
 # ``percentile`` may hold in its per-group value -> count map (a few tens of
 # MB).  Larger groups use the bucketed rank selection.
@@ -143,6 +145,14 @@ def exact_percentiles(
     )
 
 
+def _largest_group_rows(df: DataFrame, g: list[str]) -> int:
+    """Rows of the largest group (one small aggregate, one number collected)."""
+    if not g:
+        return df.count()
+    top = df.groupBy(*g).count().agg(F.max("count")).collect()[0][0]
+    return int(top or 0)
+
+
 def _largest_group_distinct(vals: DataFrame, g: list[str]) -> int:
     """Upper estimate of distinct values in the largest group (a few numbers collected)."""
     per_group = vals.groupBy(*g).agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
@@ -167,15 +177,23 @@ def positions(
     group_cols: Sequence[str] = (),
     name: str = "position",
     buckets: int = DEFAULT_BUCKETS,
+    max_task_rows: int | None = MAX_SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add a 0-based row position in ``order_cols`` order (within each group).
 
     The first order column must be numeric (use ``epoch_micros`` for a
     timestamp); later columns break ties.  Rows that tie on every order
     column get consecutive positions in an unspecified order.
+
+    When a row count (one cheap aggregate) proves every group holds at most
+    ``max_task_rows`` rows, a plain window ranks them; larger inputs use the
+    bucketed ranks, which never put a whole group in one task.
     """
     g = list(group_cols)
     orders = [col_(c) for c in order_cols]
+    if max_task_rows and _largest_group_rows(df, g) <= max_task_rows:
+        w = Window.partitionBy(*g).orderBy(*orders) if g else Window.orderBy(*orders)
+        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
     keyed = df.withColumn("_key", orders[0].cast("double"))
     bounds = keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), buckets).alias("_bounds"))
     bucketed = _attach(keyed, bounds, g).withColumn("_b", _bucket_index(F.col("_key"), F.col("_bounds"))).drop(
@@ -198,14 +216,21 @@ def running_sums(
     descending: bool = False,
     group_cols: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
+    max_task_rows: int | None = MAX_SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<c>`` of ``sum_cols`` in ``order_col`` order.
 
     ``order_col`` must be numeric and unique within a group (aggregate ties
     first).  Used for cumulative shares and ROC / precision-recall tables.
+    The same row-count check as in ``positions`` picks a plain window for
+    small inputs.
     """
     g = list(group_cols)
     key = -F.col(order_col).cast("double") if descending else F.col(order_col).cast("double")
+    if max_task_rows and _largest_group_rows(df, g) <= max_task_rows:
+        base = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(1))
+        w = base.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumns({f"cum_{c}": F.sum(c).over(w) for c in sum_cols})
     keyed = df.withColumn("_key", key)
     bounds = keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), buckets).alias("_bounds"))
     bucketed = _attach(keyed, bounds, g).withColumn("_b", _bucket_index(F.col("_key"), F.col("_bounds"))).drop(

@@ -17,6 +17,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -39,6 +41,7 @@ FEATURE_COLUMNS = (
 GRID_STEPS = 20
 DEFAULT_THRESHOLD = 0.5
 MAX_ITER = 5000
+TOLERANCE = 1e-6
 
 
 def delivered_orders(fact: DataFrame) -> DataFrame:
@@ -200,7 +203,9 @@ def _design(df: DataFrame, k: int, stats: dict) -> tuple[DataFrame, list[str]]:
     return df.select("*", *cols), names
 
 
-def delay_oof_predictions(fact: DataFrame, n_splits: int = N_SPLITS, max_iter: int = MAX_ITER) -> DataFrame:
+def delay_oof_predictions(
+    fact: DataFrame, n_splits: int = N_SPLITS, max_iter: int = MAX_ITER, tol: float = TOLERANCE
+) -> DataFrame:
     """Out-of-fold late probabilities from a model refitted on each fold's past.
 
     For fold k the preprocessing and the model see only rows before the
@@ -215,31 +220,36 @@ def delay_oof_predictions(fact: DataFrame, n_splits: int = N_SPLITS, max_iter: i
     folded = assign_folds(labelled_features(fact), n_splits).checkpoint(eager=True)
     train_all = _fold_training(folded, n_splits)
     stats = _fit_stats(train_all, n_splits)
-    scored = []
+    folds = []
     for k in range(1, n_splits + 1):
         m = stats["moments"].get(k)
         if m is None or m["n"] == 0:
             continue
-        n, n_late = m["n"], m["n_late"]
-        if n_late == 0 or n_late == n:
+        if m["n_late"] == 0 or m["n_late"] == m["n"]:
             raise ValueError(f"training rows of fold {k} hold a single class")
+        folds.append(k)
+
+    def fit_and_score(k: int) -> DataFrame:
+        n, n_late = stats["moments"][k]["n"], stats["moments"][k]["n_late"]
         train = train_all.where(F.col("train_fold") == k)
         design, names = _design(train, k, stats)
         weight = F.when(F.col("late") == 1, F.lit(n / (2.0 * n_late))).otherwise(F.lit(n / (2.0 * (n - n_late))))
         assembler = VectorAssembler(inputCols=names, outputCol="features")
         lr = LogisticRegression(
             featuresCol="features", labelCol="label", weightCol="w", regParam=1.0 / n, elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=max_iter, tol=1e-10,
+            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
         )
         model = lr.fit(assembler.transform(design).select(
             "features", F.col("late").cast("double").alias("label"), weight.alias("w")
         ))
         test, _ = _design(folded.where(F.col("fold") == k), k, stats)
-        scored.append(
-            model.transform(assembler.transform(test)).select(
-                "order_id", "month", "fold", "late", vector_to_array("probability")[1].alias("prob_late")
-            )
+        return model.transform(assembler.transform(test)).select(
+            "order_id", "month", "fold", "late", vector_to_array("probability")[1].alias("prob_late")
         )
+
+    # The folds' fits are independent Spark jobs: submit them together.
+    with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
+        scored = list(pool.map(fit_and_score, folds))
     warm = folded.where(F.col("fold") == -1).select("order_id", "month", "fold", "late", F.lit(0.0).alias("prob_late"))
     out = warm
     for s in scored:

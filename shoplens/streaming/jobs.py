@@ -28,7 +28,7 @@ from shoplens.operators.prepare import (
 )
 from shoplens.session import run_folder
 from shoplens.sources.raw import read_raw
-from shoplens.streaming.order_state import order_changes, order_events, read_stream
+from shoplens.streaming.order_state import TEXT_TIMES, order_changes, order_events, read_stream
 
 
 def _batch_sink(path: str):
@@ -87,11 +87,35 @@ _FACT_SCHEMA = T.StructType([
 ])
 
 
-def fact_rows(changes: DataFrame, customers: DataFrame) -> DataFrame:
-    """The current fact rows (all copies) of the orders in ``changes``."""
-    new = changes.where(F.col("sign") == 1)
-    copies = new.select("*", F.explode(F.array_repeat(F.lit(1), F.col("n_rows").cast("int"))).alias("_copy"))
-    typed = _typed_changes(copies)
+def order_totals(events: DataFrame) -> DataFrame:
+    """Running per-order totals of the event stream, as a native streaming aggregate.
+
+    Order copies are identical rows, so ``max`` of a field over the order's
+    rows is that field.  The dominant label is the ``mode`` of the line
+    labels, the smallest label winning a tie, exactly as in the batch build.
+    """
+    kind = F.col("kind")
+    return events.groupBy("order_id").agg(
+        F.count_if(kind == "o").alias("n_rows"),
+        *[F.max(F.when(kind == "o", F.col(c))).alias(c) for c in ("customer_id", "order_status", *TEXT_TIMES)],
+        F.count_if(kind == "l").alias("line_rows"),
+        F.sum(F.when(kind == "l", F.col("item"))).alias("item_sum"),
+        F.count_if(kind == "p").alias("pay_rows"),
+        F.sum(F.when(kind == "p", F.col("amount"))).alias("pay_sum"),
+        F.mode(F.when(kind == "l", F.col("category")), deterministic=True).alias("dominant_category"),
+    )
+
+
+def fact_rows(totals: DataFrame, customers: DataFrame) -> DataFrame:
+    """The current fact rows (all copies) of the orders in a batch of ``order_totals``."""
+    known = totals.where(F.col("n_rows") > 0)
+    copies = known.select("*", F.explode(F.array_repeat(F.lit(1), F.col("n_rows").cast("int"))).alias("_copy"))
+    typed = copies.select(
+        *typed_order_columns(),
+        F.when(F.col("line_rows") > 0, F.coalesce(F.col("item_sum"), F.lit(0))).cast("long").alias("items"),
+        F.when(F.col("pay_rows") > 0, F.coalesce(F.col("pay_sum"), F.lit(0.0))).alias("payment_value"),
+        "dominant_category",
+    )
     geo = customers.select("customer_id", *GEO_COLUMNS)
     return with_delivery_metrics(typed.join(geo, "customer_id", "left")).select(*FACT_COLUMNS)
 
@@ -100,18 +124,19 @@ def streaming_fact_orders(spark: SparkSession, data_dir: str, run_dir: str | Non
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the order fact current as orders, lines and payments stream in.
 
-    Fact rows are upserted by order: each batch writes the new rows of the
-    orders it touched, and the current table keeps, per order, the rows of
-    its latest batch.
+    Spark's streaming aggregation keeps running totals per order (state in
+    the checkpoint); each batch emits the orders it updated, whose fact rows
+    are upserted: the current table keeps, per order, the rows of its latest
+    batch.
     """
     run_dir = run_dir or run_folder(spark, "streaming_fact_orders")
     customers = read_raw(spark, data_dir, "shop_customers")
-    changes = order_changes(order_events(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+    totals = order_totals(order_events(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _batch_sink(f"{run_dir}/fact")(fact_rows(batch, customers), batch_id)
 
-    _run(changes, sink, f"{run_dir}/_progress")
+    _run(totals, sink, f"{run_dir}/_progress")
     return current_fact(spark, f"{run_dir}/fact")
 
 

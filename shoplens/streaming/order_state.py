@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,25 +163,28 @@ def make_order_folder():
                  "line_rows": 0, "items": 0, "pay_rows": 0, "pay_sum": 0.0, "categories": {}}
         old = change(-1, order_id, s) if s["n_rows"] > 0 else None
         for pdf in batches:
-            orders = pdf[pdf["kind"] == "o"]
-            if len(orders):
+            kinds = pdf["kind"].to_numpy()
+            is_order = kinds == "o"
+            n_orders = int(is_order.sum())
+            if n_orders:
                 if s["n_rows"] == 0:
-                    first = orders.iloc[0]
-                    s["customer_id"] = none_if_nan(first["customer_id"])
-                    s["order_status"] = none_if_nan(first["order_status"])
-                    for c in times:
-                        s[c] = none_if_nan(first[c])
-                s["n_rows"] += len(orders)
-            lines = pdf[pdf["kind"] == "l"]
-            if len(lines):
-                s["line_rows"] += len(lines)
-                s["items"] += int(lines["item"].fillna(0).sum())
-                for label, n in lines["category"].dropna().value_counts().items():
-                    s["categories"][label] = s["categories"].get(label, 0) + int(n)
-            pays = pdf[pdf["kind"] == "p"]
-            if len(pays):
-                s["pay_rows"] += len(pays)
-                s["pay_sum"] += float(pays["amount"].sum(skipna=True))
+                    i = int(is_order.argmax())
+                    for c in ("customer_id", "order_status", *times):
+                        s[c] = none_if_nan(pdf[c].iat[i])
+                s["n_rows"] += n_orders
+            is_line = kinds == "l"
+            n_lines = int(is_line.sum())
+            if n_lines:
+                s["line_rows"] += n_lines
+                s["items"] += int(np.nansum(pdf["item"].to_numpy(dtype="float64", na_value=np.nan)[is_line]))
+                for label in pdf["category"].to_numpy()[is_line]:
+                    if label is not None and label == label:
+                        s["categories"][label] = s["categories"].get(label, 0) + 1
+            is_pay = kinds == "p"
+            n_pays = int(is_pay.sum())
+            if n_pays:
+                s["pay_rows"] += n_pays
+                s["pay_sum"] += float(np.nansum(pdf["amount"].to_numpy(dtype="float64", na_value=np.nan)[is_pay]))
         state.update(tuple(
             json.dumps(s["categories"], sort_keys=True) if name == "categories" else s[name]
             for name in state_names
