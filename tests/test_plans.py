@@ -32,6 +32,6 @@ def test_scans_prune_columns(spark):
     assert "seller_id" not in plan and "payment_type" not in plan and "customer_city" not in plan
 
 
-def test_ridge_is_the_only_python_in_the_forecast(spark):
+def test_forecast_runs_without_python_workers(spark):
     plan = plan_text(tables.forecast_metrics(spark, data_dir("sf0.001")))
-    assert "FlatMapGroupsInPandas" in plan and "BatchEvalPython" not in plan
+    assert "Pandas" not in plan and "BatchEvalPython" not in plan
