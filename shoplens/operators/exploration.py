@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.cleaning import month_start
 from shoplens.functions.stats import equal_width_histogram, exact_percentiles, top_k_sum
 from shoplens.operators.prepare import CANCEL_STATUSES
+from shoplens.session import checkpoint_root
 
 QUANTILE_PS = (0.01, 0.25, 0.5, 0.75, 0.95, 0.99)
 CUSTOMER_GMV_PS = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -235,8 +236,15 @@ def exploration_kpis(valid: DataFrame) -> DataFrame:
     """The fifteen headline KPIs as ``(kpi, valor)`` rows in a fixed order.
 
     Each KPI grain (rows, customers, months, categories) is one aggregate;
-    the one-row results are combined and unpivoted.
+    the one-row results are combined and unpivoted.  The projected valid
+    rows are checkpointed once, because the percentile and top-share steps
+    run their own small jobs over them.
     """
+    checkpoint_root(valid.sparkSession)
+    valid = valid.select(
+        "order_id", "customer_id", "order_status", "order_purchase_timestamp", "payment_value",
+        "dominant_category", "on_time", "delivery_lead_time_days", "delay_vs_estimated_days",
+    ).checkpoint(eager=True)
     lead = F.col("delivery_lead_time_days")
     delay = F.col("delay_vs_estimated_days")
     rows = valid.agg(
