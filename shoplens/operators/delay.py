@@ -360,6 +360,16 @@ def best_threshold(scored: DataFrame, steps: int = GRID_STEPS) -> DataFrame:
     return threshold_grid_scores(scored, steps).orderBy(F.col("f1").desc(), F.col("threshold").asc()).limit(1)
 
 
+def never_late_baseline(scored: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of predicting 'on time' for every order (all 0)."""
+    conf = scored.agg(
+        F.lit(0).cast("long").alias("tp"), F.lit(0).cast("long").alias("fp"),
+        F.sum("late").cast("long").alias("fn"),
+    )
+    precision, recall, f1 = _prf(F.col("tp").cast("double"), F.col("fp").cast("double"), F.col("fn").cast("double"))
+    return conf.select(precision.alias("precision"), recall.alias("recall"), f1.alias("f1"))
+
+
 def confusion_matrix(scored: DataFrame, best: float) -> DataFrame:
     rows = [("default", DEFAULT_THRESHOLD), ("best", best)]
     out = None

@@ -74,6 +74,43 @@ def require_columns(df: DataFrame, columns, what: str = "table") -> DataFrame:
     return df
 
 
+def normalize_column_name(name: str) -> str:
+    """Strip, turn spaces and '-' into '_', collapse one level of '__', lower-case.
+
+    camelCase is not split: 'OrderId' becomes 'orderid'.
+    """
+    return name.strip().replace(" ", "_").replace("-", "_").replace("__", "_").lower()
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column with ``normalize_column_name`` (a projection, no job)."""
+    return df.toDF(*[normalize_column_name(c) for c in df.columns])
+
+
+# Values given to optional columns that an export lacks.
+DEFAULT_VALUES = {
+    "dominant_category": "Otros",
+    "customer_state": "NA",
+    "order_status": "delivered",
+}
+
+
+def with_default_columns(df: DataFrame, defaults: dict, types: dict | None = None) -> DataFrame:
+    """Add each absent column of ``defaults`` as a typed constant (NULL allowed).
+
+    Present columns are left as they are.  ``types`` gives the Spark type of
+    a column (default: string for text values, double for numbers and NULL).
+    """
+    types = types or {}
+    add = {}
+    for name, value in defaults.items():
+        if name in df.columns:
+            continue
+        kind = types.get(name) or ("string" if isinstance(value, str) else "double")
+        add[name] = F.lit(value).cast(kind)
+    return df.withColumns(add) if add else df
+
+
 def conform(df: DataFrame, schema: T.StructType, required=(), what: str = "table") -> DataFrame:
     """Select ``schema``'s columns in order, cast to the declared types.
 
@@ -107,7 +144,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         df = spark.read.parquet(table_path(data_dir, name))
     elif fmt == "csv":
-        df = spark.read.csv(f"{data_dir.rstrip('/')}/{name}.csv", header=True, escape='"')
+        df = normalize_columns(spark.read.csv(f"{data_dir.rstrip('/')}/{name}.csv", header=True, escape='"'))
     else:
         raise ValueError(f"unknown format {fmt}")
     return conform(df, RAW_SCHEMAS[name], REQUIRED_COLUMNS[name], what=name)
@@ -149,7 +186,10 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("escape", '"').csv(path)
+        # Spark's CSV writer trims outer white space unless told not to; values
+        # such as ' delivered ' must be written as stored.
+        (writer.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     elif fmt == "json":
         writer.json(path)
     else:

@@ -119,3 +119,34 @@ def test_histogram_last_bin_holds_maximum_and_constant_column(spark):
     assert min(r["bin_start"] for r in hc) == 1.5 and max(r["bin_end"] for r in hc) == pytest.approx(2.5)
     empty = spark.createDataFrame([(None,)], "x double")
     assert S.equal_width_histogram(empty, "x").count() == 0
+
+
+def test_normalize_and_default_columns(spark):
+    from shoplens.sources.raw import normalize_columns, with_default_columns
+
+    df = spark.createDataFrame([(1, 2, 3)], ["  Order ID ", "customer-zip", "OrderStatus"])
+    assert normalize_columns(df).columns == ["order_id", "customer_zip", "orderstatus"]
+    out = with_default_columns(spark.createDataFrame([("x",)], "order_id string"),
+                               {"order_status": "delivered", "items": None, "order_id": "ignored"})
+    row = out.collect()[0]
+    assert (row["order_id"], row["order_status"], row["items"]) == ("x", "delivered", None)
+    assert dict(out.dtypes)["items"] == "double"
+
+
+def test_fill_forward_backward(spark):
+    import datetime
+
+    from shoplens.operators.forecast import fill_forward_backward
+
+    rows = [("a", datetime.date(2024, m, 1), v) for m, v in [(1, None), (2, 2.0), (3, None), (4, 5.0)]]
+    df = spark.createDataFrame(rows, "dominant_category string, month date, x double")
+    got = [r["x"] for r in fill_forward_backward(df, ["x"]).orderBy("month").collect()]
+    assert got == [2.0, 2.0, 2.0, 5.0]
+
+
+def test_never_late_baseline_scores_zero(spark):
+    from shoplens.operators.delay import never_late_baseline
+
+    scored = spark.createDataFrame([(0, 0.1), (1, 0.9)], "late int, prob_late double")
+    r = never_late_baseline(scored).collect()[0]
+    assert (r["precision"], r["recall"], r["f1"]) == (0.0, 0.0, 0.0)
