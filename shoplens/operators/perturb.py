@@ -2,14 +2,14 @@
 
 They shift the calendar to a target date and simulate repeat buying and
 cancellations, for what-if analyses and tests of the downstream stages.
-Random draws are a hash of (seed, salt, order id, copy number), so they are
+Random draws are a hash of (seed, salt, order id, row content, copy number), so they are
 reproducible, independent of partitioning and row order, and the same in any
 engine that has MD5.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.cleaning import uniform_draw
@@ -44,19 +44,37 @@ def shift_dates_to_target(processed: DataFrame, target: str = SHIFT_TARGET) -> D
     )
 
 
-def _with_copy_number(df: DataFrame) -> DataFrame:
-    """Number the copies of each order id 0, 1, ... so every row draws on its own.
+# Copies of one row are re-expanded in chunks of this many rows, so even a row
+# repeated millions of times is emitted by many tasks.
+COPY_CHUNK = 100_000
 
-    Copies of an order are identical rows, so which copy gets which number
-    does not change the output.
+
+def _with_copy_number(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Give every copy of a row its own number 0..c-1 so each copy draws on its own.
+
+    Identical rows are first collapsed to (row, count) with map-side
+    combining, so a group of copies holding a large share of the table costs
+    one row per task; the copies are then re-created chunk by chunk, each
+    chunk in its own partition.  Which identical copy gets which number does
+    not change the output.
     """
-    return df.withColumn(
-        "_copy", F.row_number().over(Window.partitionBy("order_id").orderBy(F.lit(1))) - 1
-    )
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = counted.select(
+        *cols, "_n",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / F.lit(chunk)))).alias("_chunk"),
+    ).repartition("order_id", "_chunk")
+    first = F.col("_chunk") * F.lit(chunk)
+    last = F.least(first + F.lit(chunk), F.col("_n")) - 1
+    return chunks.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
 
 
 def _row_key() -> F.Column:
-    return F.concat_ws("#", F.col("order_id"), F.col("_copy").cast("string"))
+    """The draw key of a row copy: its order id, a hash of the whole row and its copy number."""
+    return F.concat_ws(
+        "#", F.col("order_id"), F.xxhash64(*[F.col(c) for c in ORDER_COLUMNS]).cast("string"),
+        F.col("_copy").cast("string"),
+    )
 
 
 def simulate_repeat_customers(
@@ -67,8 +85,8 @@ def simulate_repeat_customers(
     The pool holds max(1, floor(pool_fraction * D)) of the D distinct
     customers, chosen by a seeded hash rank; each moved row gets a pool
     member drawn uniformly (with replacement).  Only ``customer_id`` changes.
-    The pool lookup is an equi-join on the member's index, so no table is
-    collected or broadcast.
+    The pool lookup is an equi-join of the moved rows on the member's index,
+    so no table is collected or broadcast.
     """
     customers = processed.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     ranked = positions(customers.withColumn("_h", uniform_draw("customer_id", seed, "pool")), ["_h", "customer_id"])
@@ -79,12 +97,15 @@ def simulate_repeat_customers(
     rows = _with_copy_number(processed).crossJoin(F.broadcast(size))
     moved = uniform_draw(_row_key(), seed, "move") < F.lit(rate)
     slot = F.floor(uniform_draw(_row_key(), seed, "slot") * F.col("_pool")).cast("long")
-    drawn = rows.withColumn("_slot", F.when(moved, slot))
-    return drawn.join(pool, "_slot", "left").select(
-        "order_id",
-        F.coalesce(F.col("_member"), F.col("customer_id")).alias("customer_id"),
-        *[c for c in ORDER_COLUMNS if c not in ("order_id", "customer_id")],
+    drawn = rows.withColumn("_moved", moved).withColumn("_slot", slot)
+    rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "customer_id")]
+    # Only moved rows take part in the pool join; the others pass straight
+    # through, so no NULL join key piles unmoved rows into one partition.
+    kept = drawn.where(~F.col("_moved")).select("order_id", "customer_id", *rest)
+    relocated = drawn.where(F.col("_moved")).join(pool, "_slot", "inner").select(
+        "order_id", F.col("_member").alias("customer_id"), *rest
     )
+    return kept.unionByName(relocated)
 
 
 def simulate_cancellations(processed: DataFrame, rate: float = CANCEL_RATE, seed: int = CANCEL_SEED) -> DataFrame:
