@@ -2,9 +2,8 @@
 
 They shift the calendar to a target date and simulate repeat buying and
 cancellations, for what-if analyses and tests of the downstream stages.
-Random draws are a hash of (seed, salt, order id, row content, copy number), so they are
-reproducible, independent of partitioning and row order, and the same in any
-engine that has MD5.
+Random draws are a hash of (seed, salt, order id, row content, copy number),
+so they are reproducible and independent of partitioning and row order.
 """
 
 from __future__ import annotations

@@ -104,11 +104,21 @@ def order_payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
+def spread_null_key(key: str, spread_by: str) -> F.Column:
+    """The join key with NULLs replaced by a value that matches nothing.
+
+    A left join sends every NULL key to the same shuffle partition; giving
+    each such row a distinct, never-matching key (a NUL character and the
+    row's ``spread_by`` value) spreads them like any other row.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
+
+
 def lines_with_category(lines: DataFrame, mapped_products: DataFrame) -> DataFrame:
     """Each line with its product's catalogue label (NULL for an unknown product)."""
-    return lines.select("order_id", "order_item_id", "product_id").join(
-        mapped_products.select("product_id", "mapped_category"), on="product_id", how="left"
-    )
+    keyed = lines.select("order_id", "order_item_id", spread_null_key("product_id", "order_id").alias("_pk"))
+    products = mapped_products.select(F.col("product_id").alias("_pk"), "mapped_category")
+    return keyed.join(products, on="_pk", how="left").drop("_pk")
 
 
 def order_dominant_category(lines: DataFrame, mapped_products: DataFrame) -> DataFrame:
@@ -169,8 +179,10 @@ def build_fact_orders(raw: RawTables, columns: Iterable[str] | None = None) -> D
         pay = order_payment_totals(raw.payments).select("order_id", "payment_value")
         fact = fact.join(pay, on="order_id", how="left")
     if need & set(GEO_COLUMNS):
-        geo = raw.customers.select("customer_id", *GEO_COLUMNS)
-        fact = fact.join(geo, on="customer_id", how="left")
+        geo = raw.customers.select(F.col("customer_id").alias("_ck"), *GEO_COLUMNS)
+        fact = fact.withColumn("_ck", spread_null_key("customer_id", "order_id")).join(
+            geo, on="_ck", how="left"
+        ).drop("_ck")
     if need & set(METRIC_COLUMNS):
         fact = with_delivery_metrics(fact)
     return fact.select(*wanted)

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions.cleaning import parse_amount
-from shoplens.operators.prepare import category_catalog_map
+from shoplens.operators.prepare import category_catalog_map, lines_with_category
 from shoplens.sources.raw import RAW_SCHEMAS, read_raw
 
 TEXT_TIMES = (
@@ -101,11 +101,9 @@ def order_events(
             F.lit(None).cast("double").alias("amount"),
         ))
     if "order_lines" in tables:
-        products = category_catalog_map(read_raw(spark, data_dir, "catalog_products")).select(
-            "product_id", "mapped_category"
-        )
+        products = category_catalog_map(read_raw(spark, data_dir, "catalog_products"))
         lines = read_stream(spark, data_dir, "order_lines", max_files_per_trigger)
-        joined = lines.join(products, "product_id", "left")
+        joined = lines_with_category(lines, products)
         parts.append(joined.select(
             F.lit("l").alias("kind"), "order_id", null_s.alias("customer_id"), null_s.alias("order_status"),
             *[null_s.alias(c) for c in TEXT_TIMES],
