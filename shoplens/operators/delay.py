@@ -41,7 +41,7 @@ FEATURE_COLUMNS = (
 GRID_STEPS = 20
 DEFAULT_THRESHOLD = 0.5
 MAX_ITER = 5000
-TOLERANCE = 1e-6
+TOLERANCE = 1e-9
 
 
 def delivered_orders(fact: DataFrame) -> DataFrame:
@@ -163,20 +163,20 @@ def _fit_stats(train: DataFrame, n_splits: int) -> dict:
         F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in CATEGORICAL_FEATURES]))
         .alias("_f"),
     ).select("train_fold", "_f.feature", "_f.v")
+    # Label counts per fold and column: at most folds x (category and region
+    # labels) rows, collected once for both the modes and the levels.
     counts = long_cat.where(F.col("v").isNotNull()).groupBy("train_fold", "feature", "v").agg(
         F.count(F.lit(1)).alias("c")
-    )
-    modes = {
-        (r["train_fold"], r["feature"]): r["mode"]
-        for r in counts.groupBy("train_fold", "feature").agg(
-            F.min_by("v", F.struct(-F.col("c"), F.col("v"))).alias("mode")
-        ).collect()
-    }
-    # Levels are the distinct labels of a category or region column (a small
-    # domain); imputing with the mode adds no new level.
+    ).collect()
+    modes: dict = {}
     levels: dict = {}
-    for r in counts.select("train_fold", "feature", "v").collect():
-        levels.setdefault((r["train_fold"], r["feature"]), set()).add(r["v"])
+    for r in counts:
+        key = (r["train_fold"], r["feature"])
+        levels.setdefault(key, set()).add(r["v"])
+        best = modes.get(key)
+        if best is None or (-r["c"], r["v"]) < (-best[1], best[0]):
+            modes[key] = (r["v"], r["c"])
+    modes = {k: v for k, (v, _) in modes.items()}
     return {"medians": medians, "moments": moments, "modes": modes,
             "levels": {k: sorted(v) for k, v in levels.items()}}
 
@@ -217,7 +217,10 @@ def delay_oof_predictions(
     """
     spark = fact.sparkSession
     checkpoint_root(spark)
-    folded = assign_folds(labelled_features(fact), n_splits).checkpoint(eager=True)
+    # The labelled rows are built once; ranking, statistics, fits and scoring
+    # then read checkpoints instead of rebuilding the fact.
+    labelled = labelled_features(fact).checkpoint(eager=True)
+    folded = assign_folds(labelled, n_splits).checkpoint(eager=True)
     train_all = _fold_training(folded, n_splits)
     stats = _fit_stats(train_all, n_splits)
     folds = []
@@ -252,9 +255,10 @@ def delay_oof_predictions(
         scored = list(pool.map(fit_and_score, folds))
     warm = folded.where(F.col("fold") == -1).select("order_id", "month", "fold", "late", F.lit(0.0).alias("prob_late"))
     out = warm
-    for s in scored:
-        out = out.unionByName(s)
-    return out
+    for part in scored:
+        out = out.unionByName(part)
+    # Every metric reads the predictions several times: score once.
+    return out.checkpoint(eager=True)
 
 
 # Evaluation ------------------------------------------------------------------------
