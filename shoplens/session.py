@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Size coalesced partitions by the advisory bytes, not by the largest
+    # possible parallelism: on a large cluster that keeps tasks near 128 MB.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -26,7 +29,12 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "shoplens", **conf: str) -> SparkSession:
-    """Create (or get) a session with the recommended settings plus ``conf``."""
+    """Create (or get) a session with the recommended settings plus ``conf``.
+
+    For large inputs also set ``spark.sql.shuffle.partitions`` to about the
+    largest shuffle's bytes / 128 MB; adaptive execution coalesces the
+    partitions of smaller shuffles back down.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
