@@ -133,6 +133,10 @@ def make_order_folder():
     state_names = [f.name for f in STATE_SCHEMA.fields]
     times = list(TEXT_TIMES)
     columns = list(CHANGE_COLUMNS)
+    event_names = [f.name for f in EVENT_SCHEMA.fields]
+    kind_at, item_at = event_names.index("kind"), event_names.index("item")
+    category_at, amount_at = event_names.index("category"), event_names.index("amount")
+    order_fields = [(c, event_names.index(c)) for c in ("customer_id", "order_status", *times)]
 
     def dominant(categories: dict):
         if not categories:
@@ -161,34 +165,36 @@ def make_order_folder():
                  "line_rows": 0, "items": 0, "pay_rows": 0, "pay_sum": 0.0, "categories": {}}
         old = change(-1, order_id, s) if s["n_rows"] > 0 else None
         for pdf in batches:
-            kinds = pdf["kind"].to_numpy()
-            is_order = kinds == "o"
-            n_orders = int(is_order.sum())
-            if n_orders:
-                if s["n_rows"] == 0:
-                    i = int(is_order.argmax())
-                    for c in ("customer_id", "order_status", *times):
-                        s[c] = none_if_nan(pdf[c].iat[i])
-                s["n_rows"] += n_orders
-            is_line = kinds == "l"
-            n_lines = int(is_line.sum())
-            if n_lines:
-                s["line_rows"] += n_lines
-                s["items"] += int(np.nansum(pdf["item"].to_numpy(dtype="float64", na_value=np.nan)[is_line]))
-                for label in pdf["category"].to_numpy()[is_line]:
+            # Order groups are a handful of rows: plain lists beat pandas
+            # column operations by an order of magnitude here.
+            for row in pdf.values.tolist():
+                kind = row[kind_at]
+                if kind == "o":
+                    if s["n_rows"] == 0:
+                        for c, at in order_fields:
+                            s[c] = none_if_nan(row[at])
+                    s["n_rows"] += 1
+                elif kind == "l":
+                    s["line_rows"] += 1
+                    item = row[item_at]
+                    if item is not None and item == item:
+                        s["items"] += int(item)
+                    label = row[category_at]
                     if label is not None and label == label:
                         s["categories"][label] = s["categories"].get(label, 0) + 1
-            is_pay = kinds == "p"
-            n_pays = int(is_pay.sum())
-            if n_pays:
-                s["pay_rows"] += n_pays
-                s["pay_sum"] += float(np.nansum(pdf["amount"].to_numpy(dtype="float64", na_value=np.nan)[is_pay]))
+                elif kind == "p":
+                    s["pay_rows"] += 1
+                    amount = row[amount_at]
+                    if amount is not None and amount == amount:
+                        s["pay_sum"] += float(amount)
         state.update(tuple(
             json.dumps(s["categories"], sort_keys=True) if name == "categories" else s[name]
             for name in state_names
         ))
         new = change(1, order_id, s) if s["n_rows"] > 0 else None
-        yield pd.DataFrame([r for r in (old, new) if r is not None], columns=columns)
+        out = [r for r in (old, new) if r is not None]
+        if out:
+            yield pd.DataFrame(np.array(out, dtype=object), columns=columns)
 
     return advance_order
 
