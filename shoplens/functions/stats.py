@@ -49,11 +49,11 @@ def _bucket_index(v: Column, bounds: Column) -> Column:
 
 
 def _attach(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a per-group table of at most (groups x buckets) rows onto ``df``."""
+    """Add the per-group ``_bounds`` of ``small`` (one row per group) to ``df``."""
     if keys:
         return df.join(small, on=keys, how="inner")
-    # One row without keys: a broadcast of a single row is always safe.
-    return df.crossJoin(F.broadcast(small))
+    # Without groups the bounds are one value: a scalar subquery.
+    return df.withColumn("_bounds", small.select("_bounds").scalar())
 
 
 def _bucket_offsets(bucketed: DataFrame, keys: list[str], weight: str | None) -> DataFrame:
@@ -263,14 +263,14 @@ def top_k_sum(df: DataFrame, value: str, k: Column, buckets: int = DEFAULT_BUCKE
     counted = vals.groupBy("_v").agg(F.count(F.lit(1)).alias("_c"), F.sum("_v").alias("_s"))
     ranked = running_sums(counted, "_v", ["_c", "_s"], descending=True, buckets=buckets)
     totals = vals.agg(F.count(F.lit(1)).alias("n"), F.sum("_v").alias("total")).withColumn("k", k)
-    joined = ranked.crossJoin(F.broadcast(totals))
+    cut = totals.select("k").scalar()
     # Distinct values wholly inside the top k, plus the share of the value at the cut.
     before = F.col("cum__c") - F.col("_c")
-    part = F.when(F.col("cum__c") <= F.col("k"), F.col("_s")).when(
-        before < F.col("k"), (F.col("k") - before) * F.col("_v")
+    part = F.when(F.col("cum__c") <= cut, F.col("_s")).when(
+        before < cut, (cut - before) * F.col("_v")
     ).otherwise(F.lit(0.0))
-    agg = joined.agg(F.sum(part).alias("top_sum"))
-    return totals.crossJoin(agg).select("n", "k", F.coalesce("top_sum", F.lit(0.0)).alias("top_sum"), "total")
+    top = ranked.select(F.sum(part)).scalar()
+    return totals.select("n", "k", F.coalesce(top, F.lit(0.0)).alias("top_sum"), "total")
 
 
 def equal_width_histogram(values: DataFrame, value, bins: int = 30) -> DataFrame:
@@ -283,14 +283,16 @@ def equal_width_histogram(values: DataFrame, value, bins: int = 30) -> DataFrame
     and one partial aggregation for the counts.
     """
     vals = values.select(col_(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    bounds = vals.agg(F.min("_v").alias("_min"), F.max("_v").alias("_max"), F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") > 0
-    )
-    same = F.col("_min") == F.col("_max")
-    bounds = bounds.select(
-        F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
-        F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
+    # The bounds are one value for the whole input: a scalar subquery.
+    same = F.min("_v") == F.max("_v")
+    bounds = vals.select(F.struct(
+        F.when(same, F.min("_v") - 0.5).otherwise(F.min("_v")).alias("lo"),
+        F.when(same, F.max("_v") + 0.5).otherwise(F.max("_v")).alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    )).scalar()
+    lo = bounds.getField("lo")
+    width = (bounds.getField("hi") - lo) / F.lit(float(bins))
+    with_bounds = {"_lo": lo, "_w": width}
     rough = F.floor((F.col("_v") - F.col("_lo")) / F.col("_w")).cast("int")
     # Correct rounding at bin edges so bin i is exactly [lo + i*w, lo + (i+1)*w).
     fixed = (
@@ -299,12 +301,15 @@ def equal_width_histogram(values: DataFrame, value, bins: int = 30) -> DataFrame
         .otherwise(rough)
     )
     counts = (
-        vals.crossJoin(F.broadcast(bounds))
+        vals.withColumns(with_bounds)
         .select(F.least(F.greatest(fixed.cast("int"), F.lit(0)), F.lit(bins - 1)).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).crossJoin(F.broadcast(bounds))
+    # Every bin is reported, but only when there is at least one value.
+    grid = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).withColumns(
+        with_bounds
+    ).where(bounds.getField("n") > 0)
     return (
         grid.join(counts, on="bin", how="left")
         .select(

@@ -63,8 +63,7 @@ def late_delivery_labels(fact: DataFrame) -> DataFrame:
     rows = delivered_orders(fact).select(
         "order_id", month_start("order_purchase_timestamp").alias("month"), _late().alias("late")
     )
-    rate = rows.agg(F.avg("late").alias("late_rate"))
-    return rows.crossJoin(F.broadcast(rate))
+    return rows.withColumn("late_rate", rows.select(F.avg("late")).scalar())
 
 
 def labelled_features(fact: DataFrame) -> DataFrame:
@@ -100,14 +99,13 @@ def assign_folds(labelled: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
     (fold -1).  Adds ``position``, ``fold`` and ``_n``, ``_t``.
     """
     ranked = positions(labelled, [epoch_micros("order_purchase_timestamp"), F.col("order_id")])
-    size = labelled.agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_t", F.floor(F.col("_n") / F.lit(n_splits + 1)).cast("long")
-    )
+    n = labelled.select(F.count(F.lit(1))).scalar()
+    ranked = ranked.withColumns({"_n": n, "_t": F.floor(n / F.lit(n_splits + 1)).cast("long")})
     first_test = F.col("_n") - F.lit(n_splits) * F.col("_t")
     fold = F.when((F.col("_t") == 0) | (F.col("position") < first_test), F.lit(-1)).otherwise(
         F.floor((F.col("position") - first_test) / F.col("_t")) + 1
     ).cast("int")
-    return ranked.crossJoin(F.broadcast(size)).withColumn("fold", fold)
+    return ranked.withColumn("fold", fold)
 
 
 def delay_cv_folds(fact: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
@@ -280,10 +278,16 @@ def score_table(scored: DataFrame, group_cols=()) -> DataFrame:
         F.sum(1 - F.col("late")).cast("long").alias("neg"),
     ).withColumn("one", F.lit(1).cast("long"))
     cum = running_sums(per_score, "score", ["pos", "neg", "one"], descending=True, group_cols=g)
+    if not g:
+        totals = scored.select(F.struct(
+            F.sum("late").cast("long").alias("P"), F.sum(1 - F.col("late")).cast("long").alias("N")
+        )).scalar()
+        return cum.withColumns({"P": totals.getField("P"), "N": totals.getField("N")})
     totals = scored.groupBy(*g).agg(
         F.sum("late").cast("long").alias("P"), F.sum(1 - F.col("late")).cast("long").alias("N")
     )
-    return cum.join(F.broadcast(totals), g) if g else cum.crossJoin(F.broadcast(totals))
+    # One row per group (the time folds): a bounded broadcast.
+    return cum.join(F.broadcast(totals), g)
 
 
 def ranking_metrics(scored: DataFrame, group_cols=()) -> DataFrame:
@@ -343,12 +347,11 @@ def threshold_grid_scores(scored: DataFrame, steps: int = GRID_STEPS) -> DataFra
     binned = scored.select(F.least(F.greatest(step, F.lit(0)), F.lit(steps)).alias("b"), "late").groupBy("b").agg(
         F.sum("late").cast("long").alias("pos"), F.count(F.lit(1)).alias("cnt")
     )
-    totals = scored.agg(F.sum("late").cast("long").alias("P"), F.count(F.lit(1)).alias("T"))
     grid = scored.sparkSession.range(1, steps).select(F.col("id").cast("int").alias("i"))
     # Counts at or above each threshold: a join of two tables of at most 21 rows.
     above = grid.join(binned, F.col("b") >= F.col("i"), "left").groupBy("i").agg(
         F.coalesce(F.sum("pos"), F.lit(0)).alias("tp"), F.coalesce(F.sum("cnt"), F.lit(0)).alias("flagged")
-    ).crossJoin(F.broadcast(totals))
+    ).withColumn("P", scored.select(F.sum("late").cast("long")).scalar())
     tp = F.col("tp").cast("double")
     fp = (F.col("flagged") - F.col("tp")).cast("double")
     fn = (F.col("P") - F.col("tp")).cast("double")
@@ -431,10 +434,11 @@ def late_delivery_cv(oof: DataFrame) -> DataFrame:
     """Volume and late rate over all labelled rows; pooled out-of-fold metrics."""
     volume = oof.agg(F.count(F.lit(1)).alias("orders"), F.avg("late").alias("late_rate"))
     scored = scored_rows(oof)
-    pooled = ranking_metrics(scored)
-    best = best_threshold(scored).select(F.col("threshold").alias("best_thr"))
-    return volume.crossJoin(pooled).crossJoin(best).select(
-        "orders", "late_rate", "roc_auc", "avg_precision", "best_thr"
+    pooled = ranking_metrics(scored).select(F.struct("roc_auc", "avg_precision")).scalar()
+    best = best_threshold(scored).select("threshold").scalar()
+    return volume.select(
+        "orders", "late_rate", pooled.getField("roc_auc").alias("roc_auc"),
+        pooled.getField("avg_precision").alias("avg_precision"), best.alias("best_thr"),
     )
 
 

@@ -142,8 +142,8 @@ def customer_order_count_histogram(valid: DataFrame, cap: int = ORDER_COUNT_CAP)
 def customer_gmv_histogram(valid: DataFrame, cap_p: float = 0.99, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Histogram of revenue per customer, capped (not dropped) at its ``cap_p`` percentile."""
     per_customer = gmv_by_customer(valid).select("gmv")
-    cap = exact_percentiles(per_customer, "gmv", [cap_p]).select(F.col("value").alias("_cap"))
-    capped = per_customer.crossJoin(F.broadcast(cap)).select(F.least(F.col("gmv"), F.col("_cap")).alias("gmv"))
+    cap = exact_percentiles(per_customer, "gmv", [cap_p]).select(F.max("value")).scalar()
+    capped = per_customer.select(F.least(F.col("gmv"), cap).alias("gmv"))
     return equal_width_histogram(capped, "gmv", bins)
 
 
@@ -264,10 +264,7 @@ def exploration_kpis(valid: DataFrame) -> DataFrame:
     repeat = customer_order_counts(valid).agg(
         F.avg((F.col("n_orders") >= 2).cast("double")).alias("share_clientes_recompra")
     )
-    p95 = exact_percentiles(lead_time_values(valid), "value", [0.95]).select(
-        F.col("value").alias("lead_time_p95_dias")
-    )
-    p95 = valid.sparkSession.range(1).join(p95, how="left").drop("id")
+    p95 = exact_percentiles(lead_time_values(valid), "value", [0.95]).select(F.max("value"))
     top20 = customer_concentration(valid).select(F.col("top_gmv_share").alias("share_gmv_top20_clientes"))
     growth = monthly_orders_growth(valid).agg(
         F.avg(F.when(~F.isnan("growth_pct") & (F.abs("growth_pct") != float("inf")), F.col("growth_pct")))
@@ -276,7 +273,15 @@ def exploration_kpis(valid: DataFrame) -> DataFrame:
     cats = _ranked_categories(valid).agg(
         F.sum(F.when(F.col("rank") <= 3, F.col("gmv"))).alias("_top3"), F.sum("gmv").alias("_all")
     ).select(F.when(F.col("_all") > 0, F.col("_top3") / F.col("_all")).alias("share_gmv_top3_categorias"))
-    one = rows.crossJoin(repeat).crossJoin(p95).crossJoin(top20).crossJoin(growth).crossJoin(cats)
+    # The other grains are one value each: scalar subqueries on the row-level aggregate.
+    one = rows.select(
+        "*",
+        repeat.scalar().alias("share_clientes_recompra"),
+        p95.scalar().alias("lead_time_p95_dias"),
+        top20.scalar().alias("share_gmv_top20_clientes"),
+        growth.scalar().alias("crecimiento_mensual_medio_pedidos_pct"),
+        cats.scalar().alias("share_gmv_top3_categorias"),
+    )
     stacked = one.select(
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"), F.lit(k).alias("kpi"), F.col(k).cast("double").alias("valor"))

@@ -29,17 +29,16 @@ def shift_dates_to_target(processed: DataFrame, target: str = SHIFT_TARGET) -> D
     The offset is exact to the microsecond and includes the time of day;
     without any delivery time nothing moves.  Durations within a row are kept.
     """
-    delta = processed.agg(
+    delta = processed.select(
         F.coalesce(
             F.timestamp_diff("MICROSECOND", F.max("order_delivered_timestamp"),
                              F.lit(target).cast("timestamp_ntz")),
             F.lit(0),
-        ).alias("_delta")
-    )
-    shifted = processed.crossJoin(F.broadcast(delta))
-    return shifted.select(
+        )
+    ).scalar()
+    return processed.select(
         "order_id",
-        *[F.timestamp_add("MICROSECOND", F.col("_delta"), F.col(c)).alias(c) for c in TIME_COLUMNS],
+        *[F.timestamp_add("MICROSECOND", delta, F.col(c)).alias(c) for c in TIME_COLUMNS],
     )
 
 
@@ -89,11 +88,11 @@ def simulate_repeat_customers(
     """
     customers = processed.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     ranked = positions(customers.withColumn("_h", uniform_draw("customer_id", seed, "pool")), ["_h", "customer_id"])
-    size = customers.agg(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * F.lit(pool_fraction))).alias("_pool"))
-    pool = ranked.crossJoin(F.broadcast(size)).where(F.col("position") < F.col("_pool")).select(
+    size = customers.select(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * F.lit(pool_fraction)))).scalar()
+    pool = ranked.where(F.col("position") < size).select(
         F.col("position").alias("_slot"), F.col("customer_id").alias("_member")
     )
-    rows = _with_copy_number(processed).crossJoin(F.broadcast(size))
+    rows = _with_copy_number(processed).withColumn("_pool", size)
     moved = uniform_draw(_row_key(), seed, "move") < F.lit(rate)
     slot = F.floor(uniform_draw(_row_key(), seed, "slot") * F.col("_pool")).cast("long")
     drawn = rows.withColumn("_moved", moved).withColumn("_slot", slot)

@@ -247,10 +247,10 @@ def dataset_summary(processed: DataFrame, fact: DataFrame, cancel_status: str =
         processed.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count_distinct("order_id").alias("n"))
-        .agg(F.avg((F.col("n") >= 2).cast("double")).alias("repeat_share"))
+        .select(F.avg((F.col("n") >= 2).cast("double")))
     )
-    gmv = fact.agg(F.sum("payment_value").alias("gmv"))
-    return (
-        orders_agg.crossJoin(gmv).crossJoin(per_customer)
-        .select("orders", "customers", "gmv", "cancel_rate", "repeat_share", "months", "first_month", "last_month")
+    gmv = fact.select(F.sum("payment_value"))
+    return orders_agg.select(
+        "orders", "customers", gmv.scalar().alias("gmv"), "cancel_rate",
+        per_customer.scalar().alias("repeat_share"), "months", "first_month", "last_month",
     )

@@ -258,10 +258,10 @@ def customer_rfm_table(spark: SparkSession, path: str) -> DataFrame:
         F.sum("frequency_orders").alias("frequency_orders"), F.sum("monetary_value").alias("monetary_value"),
         F.max("last_purchase").alias("last_purchase"),
     ).where(F.col("frequency_orders") > 0)
-    snapshot = per.agg((F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).alias("_snapshot"))
-    return per.crossJoin(F.broadcast(snapshot)).select(
+    snapshot = per.select(F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).scalar()
+    return per.select(
         "customer_id", F.col("frequency_orders").cast("long").alias("frequency_orders"), "monetary_value",
-        F.timestamp_diff("DAY", F.col("last_purchase"), F.col("_snapshot")).cast("int").alias("recency_days"),
+        F.timestamp_diff("DAY", F.col("last_purchase"), snapshot).cast("int").alias("recency_days"),
         "last_purchase",
     )
 
