@@ -35,3 +35,12 @@ def test_scans_prune_columns(spark):
 def test_forecast_runs_without_python_workers(spark):
     plan = plan_text(tables.forecast_metrics(spark, data_dir("sf0.001")))
     assert "Pandas" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("name", [
+    "exploration_kpis", "customer_rfm", "customer_gmv_histogram", "dataset_summary", "category_affinity_rules",
+    "late_delivery_labels", "shift_dates_to_target", "monthly_category_demand", "raw_duplicate_rows",
+])
+def test_no_cartesian_products(spark, name):
+    plan = plan_text(getattr(tables, name)(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in plan
