@@ -48,3 +48,18 @@ def test_resume_after_stop_equals_batch(spark, job, batch):
     final = getattr(jobs, job)(spark, landing, run_dir=run_dir, max_files_per_trigger=1)
     want = getattr(tables, batch)(spark, src)
     assert_same_rows(final, [tuple(r) for r in want.select(*final.columns).collect()])
+
+
+@pytest.mark.parametrize("job", ["streaming_monthly_kpis", "streaming_late_rate"])
+def test_resume_after_stop_equals_reference_sql(spark, job):
+    from conftest import duck_for
+    from shoplens.operators.sql import reference_sql
+
+    src = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    run_dir = tempfile.mkdtemp(prefix="stream-run-")
+    _land(spark, src, landing, range(0, 2))
+    getattr(jobs, job)(spark, landing, run_dir=run_dir, max_files_per_trigger=1).count()
+    _land(spark, src, landing, range(2, 3))
+    final = getattr(jobs, job)(spark, landing, run_dir=run_dir, max_files_per_trigger=1)
+    assert_same_rows(final, duck_for(src).execute(reference_sql(job)).fetchall())
