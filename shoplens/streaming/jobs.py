@@ -147,7 +147,9 @@ def current_fact(spark: SparkSession, path: str) -> DataFrame:
 # Signed-delta views ------------------------------------------------------------------------
 
 def _delta_job(spark: SparkSession, data_dir: str, run_dir: str, tables, deltas, max_files_per_trigger) -> str:
-    changes = order_changes(order_events(spark, data_dir, tables, max_files_per_trigger))
+    # The views read the purchase time only; the other time texts stay NULL.
+    events = order_events(spark, data_dir, tables, max_files_per_trigger, times=("order_purchase_timestamp",))
+    changes = order_changes(events)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         _batch_sink(f"{run_dir}/deltas")(deltas(_valid_contributions(batch)), batch_id)

@@ -88,15 +88,20 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
 def order_events(
     spark: SparkSession, data_dir: str, tables: Sequence[str] = STREAMED_TABLES,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None, times: Sequence[str] = TEXT_TIMES,
 ) -> DataFrame:
-    """One stream of order events from the streamed raw tables."""
+    """One stream of order events from the streamed raw tables.
+
+    ``times`` are the order time texts carried along; the others are NULL,
+    so views that need only the purchase time move less data into the state.
+    """
     null_s = F.lit(None).cast("string")
     parts = []
     if "shop_orders" in tables:
         o = read_stream(spark, data_dir, "shop_orders", max_files_per_trigger)
         parts.append(o.select(
-            F.lit("o").alias("kind"), "order_id", "customer_id", "order_status", *TEXT_TIMES,
+            F.lit("o").alias("kind"), "order_id", "customer_id", "order_status",
+            *[F.col(c) if c in times else null_s.alias(c) for c in TEXT_TIMES],
             F.lit(None).cast("int").alias("item"), null_s.alias("category"),
             F.lit(None).cast("double").alias("amount"),
         ))
