@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import Encoder, in_batches, read_vocabulary
+from shoplens.llm.tokens import Encoder, in_batches, kept, read_vocabulary
 from shoplens.session import run_folder
 
 SALTS = 256  # parts in which the pieces of one size are ranked
@@ -37,11 +37,11 @@ def token_pieces(
     piece), ``length`` and ``ids`` (little-endian unsigned 32-bit).  A null or empty
     text is its end id alone.  Only documents longer than ``capacity`` are cut.
     """
-    vocabulary = read_vocabulary(tokenizer_file)
+    shared_words = docs.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, end_id)
+        encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id))
         for batch in batches:
             ids = encoder.encode(batch.column(1).to_pylist())
             rows = (

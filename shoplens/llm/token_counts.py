@@ -13,18 +13,26 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import chunks, read_vocabulary
+from shoplens.llm.tokens import LATIN, byte_letters, chunks, kept, read_vocabulary
 
 # Unicode white space, as the vocabulary's own split pattern understands it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-MAX_KNOWN = 300_000  # words remembered before starting afresh
+MAX_KNOWN = 700_000  # words remembered before starting afresh
+
+
+def _steps(counts: list[int]) -> bytes:
+    """Differences of neighbouring counts."""
+    return array("i", map(sub, counts, [0, *counts])).tobytes()
 
 
 class PrefixCounter:
@@ -36,39 +44,50 @@ class PrefixCounter:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         spec = json.loads(vocabulary)
         self.tokens = spec["model"]["vocab"]
+        self.letters = byte_letters() | {32: "\u0120"}
         self.longest = max(map(len, self.tokens))
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})") if special else None
         self.words = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
         self.fits: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, list[int]] = {}
+        self.pieces: dict[str, tuple[list[int], list[str]]] = {}
         self.known: dict[str, bytes] = {}
 
     def _fit(self, before: str, token: str) -> bool:
         """Whether the library leaves the two tokens as they are when they meet."""
-        pair = (before, token)
-        if pair not in self.fits:
-            found = [t.value for t in self.tokenizer.model.tokenize(before + token)]
-            self.fits[pair] = found == [t for t in pair if t]
-        return self.fits[pair]
+        found = [t.value for t in self.tokenizer.model.tokenize(before + token)]
+        self.fits[before, token] = found == [t for t in (before, token) if t]
+        return self.fits[before, token]
 
     def _piece(self, piece: str) -> list[int]:
         """Counts at the byte prefixes of a pre-token (one letter per byte)."""
         if piece in self.pieces:
-            return self.pieces[piece]
-        counts, last = [0], [""]
-        for end in range(1, len(piece) + 1):
+            return self.pieces[piece][0]
+        # Words often begin like one seen before: go on from there.
+        seen = next((n for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.pieces), 0)
+        counts, last = map(list, self.pieces[piece[:seen]]) if seen else ([0], [""])
+        tokens, fits = self.tokens, self.fits
+        for end in range(seen + 1, len(piece) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = piece[start:end]
-                if token in self.tokens and self._fit(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-        self.pieces[piece] = counts
+                if token in tokens:
+                    fit = fits.get((last[start], token))
+                    if fit or fit is None and self._fit(last[start], token):
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
+        self.pieces[piece] = counts, last
         return counts
 
     def _word(self, word: str) -> bytes:
         """Change of the count at every code point of a word with the white space before it."""
+        latin = LATIN.fullmatch(word, word[0] == " ")
+        if latin and latin.group(1):
+            signs = latin.group(2)
+            letters = word[: len(word) - len(signs)]
+            own = self._piece(letters.translate(self.letters))
+            counts = own[1:] if letters.isascii() else [own[n] for n in accumulate(1 + (c > "\x7f") for c in letters)]
+            return _steps(counts + [own[-1] + n for n in self._piece(signs)[1:]] if signs else counts)
         counts, done = [], 0
         for piece, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(word):
             own = self._piece(piece)
@@ -87,7 +106,7 @@ class PrefixCounter:
             for i, letter in enumerate(space):
                 at += len(letter.encode())
                 counts[i] = own[at]
-        return np.diff(counts, prepend=0).astype("<i4").tobytes()
+        return _steps(counts)
 
     def counts(self, text: str) -> np.ndarray:
         """``counts[i]``: tokens of the first i + 1 code points."""
@@ -124,11 +143,11 @@ def token_counts(
     text is an empty one, with no tokens.  Repeated rows each get their row; other
     input columns are left out.
     """
-    vocabulary = read_vocabulary(tokenizer_file)
+    shared_words = docs.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PrefixCounter(vocabulary)
+        counter = kept(shared_words, "counter", lambda: PrefixCounter(shared_words.value["vocabulary"]))
         for batch in batches:
             at = 0
             for group in chunks(batch.column(1).to_pylist()):

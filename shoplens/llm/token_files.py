@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import Encoder, in_batches, read_vocabulary
+from shoplens.llm.tokens import Encoder, in_batches, kept, read_vocabulary
 from shoplens.session import run_folder
 
 LONGEST = 20  # bits of the longest code, and so of the lookup table's index
@@ -138,11 +138,11 @@ def write_token_files(
     repeated rows are all written.  An empty table gives files without rows.
     """
     spark = docs.sparkSession
-    vocabulary = read_vocabulary(tokenizer_file)
+    shared_words = docs.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, end_id)
+        encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id))
         for batch in batches:
             ids = encoder.encode(batch.column(1).to_pylist())
             rows = ((key, *_short(own)) for key, own in zip(batch.column(0).to_pylist(), ids))

@@ -10,12 +10,24 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterable, Iterator
+import re
 from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 
-MAX_KNOWN = 500_000  # words remembered before starting afresh
+MAX_KNOWN = 700_000  # words remembered before starting afresh
+# Letters up to U+024F, then ASCII signs: words that no normalisation or split pattern cuts otherwise.
+LATIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]*)([!-/:-@\[-`{-~]*)")
+
+
+def byte_letters() -> dict[int, str]:
+    """How a byte-level vocabulary writes the Latin letters beyond ASCII."""
+    from tokenizers import pre_tokenizers
+
+    split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    return {code: split.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x250)}
 
 
 def read_vocabulary(path: str) -> str:
@@ -24,6 +36,17 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
+class _Known(dict):
+    """Words and their ids; a new word is encoded when it is first looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = self.encode(word)
+        return ids
+
+
 class Encoder:
     """Little-endian unsigned 32-bit ids of texts; ``end_id`` closes each one."""
 
@@ -34,7 +57,23 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.by_word = bool(json.loads(vocabulary)["model"].get("end_of_word_suffix"))
         self.end = b"" if end_id is None else end_id.to_bytes(4, "little")
-        self.known: dict[str, bytes] = {}
+        self.known = _Known(self._word_ids)
+        self.parts: dict[str, bytes] = {}
+        self.letters = byte_letters()
+
+    def _word_ids(self, word: str) -> bytes:
+        """Latin words go straight to the library's model, without its steps for whole texts."""
+        latin = LATIN.fullmatch(word)
+        if not latin:
+            return next(self._ids([word]))
+        out = b""
+        for part in latin.groups():
+            ids = self.parts.get(part) if part else b""
+            if ids is None:
+                found = self.tokenizer.model.tokenize(part.lower().translate(self.letters))
+                ids = self.parts[part] = array("I", [t.id for t in found]).tobytes()
+            out += ids
+        return out
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for done in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -49,12 +88,21 @@ class Encoder:
             words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in group]
             if len(self.known) > MAX_KNOWN:
                 self.known.clear()
-            new = list(set().union(*words) - self.known.keys())
-            self.known.update(zip(new, self._ids(new)))
+                self.parts.clear()
             for own in words:
                 yield b"".join(map(self.known.__getitem__, own)) + self.end
 
 
+def kept(shared: Broadcast, name: str, make: Callable):
+    """``make()``, once per Python worker: what it has learned serves later tasks too.
+
+    A worker loads a broadcast value once and keeps it, here a dict with room for this.
+    """
+    if name not in shared.value:
+        shared.value[name] = make()
+    return shared.value[name]
+
+
 def chunks(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[list[str]]:
     """Texts in groups of about ``size`` characters, so that little is held at once."""
     group, held = [], 0
