@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 # ISO-8601 date, optionally followed by a space or 'T' and a time of day with
 # optional seconds and fraction.  Spark's own cast is more lenient (it takes a
 # bare year or padded text), so the text must match this first.
-ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 # A plain signed decimal number with an optional point and no grouping:
 # '12.5', '-3.00', '105'.  Comma decimals, 'nan', 'N/A' and the like are not.
-PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_DECIMAL_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)\z"
 
 # Unicode white space at either end (no-break space included).
 OUTER_WHITESPACE_PATTERN = r"(?U)^\s+|\s+$"

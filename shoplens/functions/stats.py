@@ -15,7 +15,9 @@ instead:
    bucket's offset, which turns in-bucket ranks into exact global ranks.
 
 The boundaries only affect balance, never the result, so the answers are
-exact.  Ties are collapsed before ranking, so a value repeated in a third of
+exact.  A sketch may come out differently when a lost executor's tasks run
+again, so the input and the boundaries are checkpointed before ranks build on
+them; that also keeps what lies before them from running twice.  Ties are collapsed before ranking, so a value repeated in a third of
 all rows costs one row, not one hot task.
 """
 
@@ -27,25 +29,36 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.cleaning import col_
+from shoplens.session import checkpoint_root
 
-DEFAULT_BUCKETS = 128
 SKETCH_ACCURACY = 10_000
-# Largest number of rows one task may rank or sum with a plain window.
-MAX_SINGLE_TASK_ROWS = 1_000_000
-# Largest number of distinct values per group that Spark's built-in exact
-# ``percentile`` may hold in its per-group value -> count map (a few tens of
-# MB).  Larger groups use the bucketed rank selection.
-MAX_PERCENTILE_BUFFER = 1_000_000
+BLOCK = 64  # boundaries that one step of the bucket search skips
 
 
-def _bucket_bounds(v: Column, buckets: int, accuracy: int = SKETCH_ACCURACY) -> Column:
+def _fixed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and kept in the session's shared folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    """As many buckets as a shuffle has partitions, unless told otherwise."""
+    return max(2, buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _bucket_bounds(v: Column, buckets: int) -> Column:
     probs = [i / buckets for i in range(1, buckets)]
-    return F.percentile_approx(v, probs, accuracy)
+    return F.percentile_approx(v, probs, max(SKETCH_ACCURACY, 4 * buckets))
 
 
 def _bucket_index(v: Column, bounds: Column) -> Column:
-    """Number of boundaries strictly below ``v``: ordered, equal keys together."""
-    return F.size(F.filter(bounds, lambda b: b < v))
+    """Number of boundaries strictly below ``v``: ordered, equal keys together.
+
+    The boundaries ascend, so whole blocks are skipped by their last member.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.size(bounds) / BLOCK).cast("int")), lambda i: i * BLOCK)
+    skipped = F.size(F.filter(blocks, lambda i: (i > 0) & (F.get(bounds, i - 1) < v))) * BLOCK
+    return F.coalesce(skipped + F.size(F.filter(F.slice(bounds, skipped + 1, BLOCK), lambda b: b < v)), F.lit(0))
 
 
 def _attach(df: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,8 +82,7 @@ def exact_percentiles(
     value,
     ps: Sequence[float],
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    max_buffer: int | None = MAX_PERCENTILE_BUFFER,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated percentiles of ``value`` per group.
 
@@ -79,27 +91,18 @@ def exact_percentiles(
     neighbouring ranks (the usual 'linear' definition).  Output columns:
     the group columns, ``p``, ``value`` and ``n``.  Groups without values
     have no rows.
-
-    A first, cheap pass estimates the distinct values of the largest group
-    (HyperLogLog).  When that is at most ``max_buffer`` (with a safety
-    margin), Spark's built-in exact ``percentile`` runs as one aggregate; its
-    buffer is a value -> count map, so its size is bounded by that check.
-    Otherwise the bucketed rank selection runs, which never holds a group in
-    one buffer.  Both give the same numbers.
     """
     g = list(group_cols)
     vals = df.select(*g, col_(value).cast("double").alias("_v")).where(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    if max_buffer and _largest_group_distinct(vals, g) <= max_buffer:
-        return _builtin_percentiles(vals, ps, g)
     # Everything below derives from the tie-collapsed table, so the input is
     # scanned once.  Bucket bounds come from the distinct values, which is
     # what the ranking window partitions.
-    counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    stats = counted.groupBy(*g).agg(
-        F.sum("_c").alias("n"), _bucket_bounds(F.col("_v"), buckets).alias("_bounds")
-    )
+    counted = _fixed(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    stats = _fixed(counted.groupBy(*g).agg(
+        F.sum("_c").alias("n"), _bucket_bounds(F.col("_v"), _bucket_count(df, buckets)).alias("_bounds")
+    ))
     bucketed = _attach(counted, stats.select(*g, "_bounds"), g).withColumn(
         "_b", _bucket_index(F.col("_v"), F.col("_bounds"))
     ).drop("_bounds")
@@ -145,57 +148,23 @@ def exact_percentiles(
     )
 
 
-def _largest_group_rows(df: DataFrame, g: list[str]) -> int:
-    """Rows of the largest group (one small aggregate, one number collected)."""
-    if not g:
-        return df.count()
-    top = df.groupBy(*g).count().agg(F.max("count")).collect()[0][0]
-    return int(top or 0)
-
-
-def _largest_group_distinct(vals: DataFrame, g: list[str]) -> int:
-    """Upper estimate of distinct values in the largest group (a few numbers collected)."""
-    per_group = vals.groupBy(*g).agg(F.approx_count_distinct("_v", 0.05).alias("_d"))
-    top = per_group.agg(F.max("_d")).collect()[0][0]
-    return int((top or 0) * 1.25)
-
-
-def _builtin_percentiles(vals: DataFrame, ps: Sequence[float], g: list[str]) -> DataFrame:
-    qs = [float(p) for p in ps]
-    agg = vals.groupBy(*g).agg(
-        F.percentile("_v", F.array(*[F.lit(p) for p in qs])).alias("_q"), F.count(F.lit(1)).alias("n")
-    )
-    return agg.select(*g, F.posexplode("_q").alias("_i", "value"), "n").select(
-        *g, F.element_at(F.array(*[F.lit(p) for p in qs]), F.col("_i") + 1).alias("p"), "value",
-        F.col("n").cast("long").alias("n"),
-    )
-
-
 def positions(
     df: DataFrame,
     order_cols: Sequence,
     group_cols: Sequence[str] = (),
     name: str = "position",
-    buckets: int = DEFAULT_BUCKETS,
-    max_task_rows: int | None = MAX_SINGLE_TASK_ROWS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add a 0-based row position in ``order_cols`` order (within each group).
 
     The first order column must be numeric (use ``epoch_micros`` for a
     timestamp); later columns break ties.  Rows that tie on every order
     column get consecutive positions in an unspecified order.
-
-    When a row count (one cheap aggregate) proves every group holds at most
-    ``max_task_rows`` rows, a plain window ranks them; larger inputs use the
-    bucketed ranks, which never put a whole group in one task.
     """
     g = list(group_cols)
     orders = [col_(c) for c in order_cols]
-    if max_task_rows and _largest_group_rows(df, g) <= max_task_rows:
-        w = Window.partitionBy(*g).orderBy(*orders) if g else Window.orderBy(*orders)
-        return df.withColumn(name, (F.row_number().over(w) - 1).cast("long"))
-    keyed = df.withColumn("_key", orders[0].cast("double"))
-    bounds = keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), buckets).alias("_bounds"))
+    keyed = _fixed(df.withColumn("_key", orders[0].cast("double")))
+    bounds = _fixed(keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), _bucket_count(df, buckets)).alias("_bounds")))
     bucketed = _attach(keyed, bounds, g).withColumn("_b", _bucket_index(F.col("_key"), F.col("_bounds"))).drop(
         "_bounds"
     )
@@ -215,24 +184,17 @@ def running_sums(
     sum_cols: Sequence[str],
     descending: bool = False,
     group_cols: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
-    max_task_rows: int | None = MAX_SINGLE_TASK_ROWS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<c>`` of ``sum_cols`` in ``order_col`` order.
 
     ``order_col`` must be numeric and unique within a group (aggregate ties
     first).  Used for cumulative shares and ROC / precision-recall tables.
-    The same row-count check as in ``positions`` picks a plain window for
-    small inputs.
     """
     g = list(group_cols)
     key = -F.col(order_col).cast("double") if descending else F.col(order_col).cast("double")
-    if max_task_rows and _largest_group_rows(df, g) <= max_task_rows:
-        base = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(1))
-        w = base.orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumns({f"cum_{c}": F.sum(c).over(w) for c in sum_cols})
-    keyed = df.withColumn("_key", key)
-    bounds = keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), buckets).alias("_bounds"))
+    keyed = _fixed(df.withColumn("_key", key))
+    bounds = _fixed(keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), _bucket_count(df, buckets)).alias("_bounds")))
     bucketed = _attach(keyed, bounds, g).withColumn("_b", _bucket_index(F.col("_key"), F.col("_bounds"))).drop(
         "_bounds"
     )
@@ -251,7 +213,7 @@ def running_sums(
     return out.drop("_key", "_b", *[f"_in_{c}" for c in sum_cols], *[f"_off_{c}" for c in sum_cols])
 
 
-def top_k_sum(df: DataFrame, value: str, k: Column, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def top_k_sum(df: DataFrame, value: str, k: Column, buckets: int | None = None) -> DataFrame:
     """Sum of the ``k`` largest values of ``value`` (ties do not change it).
 
     ``k`` is an expression over the row count ``n``.  Computed exactly by

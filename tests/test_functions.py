@@ -51,27 +51,31 @@ def test_parse_amount_plain_decimal_only(spark):
     assert got[4:] == [None] * 8
 
 
+def test_trailing_line_break_does_not_parse(spark):
+    rows = spark.createDataFrame([("12.5\n", "2024-01-02 03:04:05\n")], "amount string, time string")
+    got = rows.select(C.parse_amount("amount"), C.parse_timestamp("time")).collect()[0]
+    assert tuple(got) == (None, None)
+
+
 def test_norm_status_strips_unicode_space(spark):
     rows = spark.createDataFrame([(" Delivered ",), ("delivered ",), ("CANCELED",), (None,)], "s string")
     assert [r[0] for r in rows.select(C.norm_status("s")).collect()] == ["delivered", "delivered", "canceled", None]
 
 
-@pytest.mark.parametrize("max_buffer", [None, S.MAX_PERCENTILE_BUFFER])
-def test_exact_percentiles_fixture(spark, max_buffer):
+def test_exact_percentiles_fixture(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "x double")
-    got = {r["p"]: r["value"] for r in S.exact_percentiles(df, "x", [0.5, 0.95], max_buffer=max_buffer).collect()}
+    got = {r["p"]: r["value"] for r in S.exact_percentiles(df, "x", [0.5, 0.95]).collect()}
     assert got[0.5] == pytest.approx(2.5)
     assert got[0.95] == pytest.approx(8.95)
 
 
-@pytest.mark.parametrize("max_buffer", [None, S.MAX_PERCENTILE_BUFFER])
-def test_exact_percentiles_match_numpy_with_ties_and_groups(spark, max_buffer):
+def test_exact_percentiles_match_numpy_with_ties_and_groups(spark):
     rng = np.random.default_rng(7)
     vals = np.concatenate([rng.normal(size=3000), np.full(1500, 0.25)])  # one value in a third of the rows
     groups = rng.integers(0, 3, size=len(vals))
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)], "g int, x double")
     ps = [0.0, 0.01, 0.3, 0.5, 0.99, 1.0]
-    got = S.exact_percentiles(df, "x", ps, group_cols=["g"], buckets=16, max_buffer=max_buffer).collect()
+    got = S.exact_percentiles(df, "x", ps, group_cols=["g"], buckets=16).collect()
     assert len(got) == 3 * len(ps)
     for r in got:
         want = np.percentile(vals[groups == r["g"]], r["p"] * 100, method="linear")
@@ -79,29 +83,34 @@ def test_exact_percentiles_match_numpy_with_ties_and_groups(spark, max_buffer):
         assert r["n"] == int((groups == r["g"]).sum())
 
 
-@pytest.mark.parametrize("max_task_rows", [None, S.MAX_SINGLE_TASK_ROWS])
-def test_positions_are_a_total_order(spark, max_task_rows):
+def test_positions_are_a_total_order(spark):
     rng = np.random.default_rng(3)
     keys = rng.integers(0, 50, size=2000)
     df = spark.createDataFrame([(int(k), f"id{i:05d}") for i, k in enumerate(keys)], "k long, id string")
-    got = S.positions(df, ["k", "id"], buckets=8, max_task_rows=max_task_rows).orderBy("position").collect()
+    got = S.positions(df, ["k", "id"], buckets=8).orderBy("position").collect()
     assert [r["position"] for r in got] == list(range(2000))
     pairs = [(r["k"], r["id"]) for r in got]
     assert pairs == sorted(pairs)
 
 
-@pytest.mark.parametrize("max_task_rows", [None, S.MAX_SINGLE_TASK_ROWS])
-def test_running_sums_match_cumsum(spark, max_task_rows):
+def test_running_sums_match_cumsum(spark):
     rng = np.random.default_rng(5)
     vals = rng.permutation(1000).astype(float)
     w = rng.integers(1, 5, size=1000)
     df = spark.createDataFrame([(float(v), int(x)) for v, x in zip(vals, w)], "v double, w long")
-    got = S.running_sums(df, "v", ["w"], descending=True, buckets=8, max_task_rows=max_task_rows).collect()
+    got = S.running_sums(df, "v", ["w"], descending=True, buckets=8).collect()
     order = np.argsort(-vals)
     want = dict(zip(vals[order], np.cumsum(w[order])))
     assert all(r["cum_w"] == want[r["v"]] for r in got)
 
 
+def test_ranks_do_not_depend_on_the_number_of_buckets(spark):
+    rows = spark.createDataFrame([(float(i * 7919 % 1000),) for i in range(1000)] + [(None,)], "v double")
+    for buckets in (2, 63, 64, 65, 300):
+        got = S.positions(rows.where("v IS NOT NULL"), ["v"], buckets=buckets).collect()
+        assert all(r["position"] == r["v"] for r in got) and len(got) == 1000
+
+
 def test_top_k_sum_with_ties(spark):
     df = spark.createDataFrame([(v,) for v in [5.0, 5.0, 5.0, 1.0, 2.0]], "x double")
     got = S.top_k_sum(df, "x", F.lit(2)).collect()[0]
