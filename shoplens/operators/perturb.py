@@ -82,18 +82,20 @@ def simulate_repeat_customers(
 
     The pool holds max(1, floor(pool_fraction * D)) of the D distinct
     customers, chosen by a seeded hash rank; each moved row gets a pool
-    member drawn uniformly (with replacement).  Only ``customer_id`` changes.
+    member drawn uniformly (with replacement).  Only ``customer_id`` changes,
+    and nothing does when no row names a customer.
     The pool lookup is an equi-join of the moved rows on the member's index,
     so no table is collected or broadcast.
     """
     customers = processed.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
     ranked = positions(customers.withColumn("_h", uniform_draw("customer_id", seed, "pool")), ["_h", "customer_id"])
-    size = customers.select(F.greatest(F.lit(1), F.floor(F.count(F.lit(1)) * F.lit(pool_fraction)))).scalar()
+    known = F.count(F.lit(1))
+    size = customers.select(F.least(known, F.greatest(F.lit(1), F.floor(known * F.lit(pool_fraction))))).scalar()
     pool = ranked.where(F.col("position") < size).select(
         F.col("position").alias("_slot"), F.col("customer_id").alias("_member")
     )
     rows = _with_copy_number(processed).withColumn("_pool", size)
-    moved = uniform_draw(_row_key(), seed, "move") < F.lit(rate)
+    moved = (uniform_draw(_row_key(), seed, "move") < F.lit(rate)) & (F.col("_pool") > 0)
     slot = F.floor(uniform_draw(_row_key(), seed, "slot") * F.col("_pool")).cast("long")
     drawn = rows.withColumn("_moved", moved).withColumn("_slot", slot)
     rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "customer_id")]

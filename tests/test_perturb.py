@@ -56,6 +56,12 @@ def test_repeat_customers_laws(processed):
     assert _share_ok(len(changed) / len(src), perturb.REPEAT_RATE, len(src))
 
 
+def test_nothing_moves_without_customers(processed):
+    nobody = processed.withColumn("customer_id", F.lit(None).cast("string"))
+    got = perturb.simulate_repeat_customers(nobody)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, nobody.select(*got.columns).collect()))
+
+
 def test_cancellations_laws(processed):
     out = perturb.simulate_cancellations(processed)
     src = processed.collect()
