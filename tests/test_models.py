@@ -151,3 +151,11 @@ def test_segments_obey_kmeans_laws_on_real_data(spark):
     assert (nearest == df["cluster"].to_numpy()).mean() > 0.99
     order = df.groupby("cluster")[["monetary_value", "frequency_orders", "recency_days"]].mean()
     assert list(order.index) == sorted(order.index) and order["monetary_value"].is_monotonic_increasing
+
+
+def test_segments_do_not_depend_on_row_order(spark):
+    scaled = tables.rfm_scaled(spark, data_dir("odd")).cache()
+    first = segmentation.customer_segments(scaled)
+    again = segmentation.customer_segments(scaled.orderBy(F.xxhash64("customer_id")).repartition(5))
+    clusters = lambda df: sorted(map(tuple, df.select("customer_id", "cluster").collect()))
+    assert clusters(first) == clusters(again)
