@@ -52,7 +52,7 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema.add("batch_id", T.IntegerType()))
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
 
 
 def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -226,7 +226,8 @@ def category_gmv_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _customer_deltas(c: DataFrame) -> DataFrame:
-    return c.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+    # Orders without a customer stay as one row: their purchase times count for the snapshot.
+    return c.groupBy("customer_id").agg(
         F.sum("sign").cast("long").alias("frequency_orders"),
         F.sum(F.col("sign") * F.col("n_rows") * F.col("payment_value")).alias("monetary_value"),
         F.max(F.when(F.col("sign") == 1, F.col("order_purchase_timestamp"))).alias("last_purchase"),
@@ -246,7 +247,7 @@ def streaming_customer_rfm(spark: SparkSession, data_dir: str, run_dir: str | No
     Frequency and money are sums of signed per-order contributions; the last
     purchase only grows, because a valid order stays valid and keeps its
     purchase time.  Recency is measured at read time from the latest purchase
-    of all customers plus one day.
+    of all valid orders, those without a customer included, plus one day.
     """
     run_dir = run_dir or run_folder(spark, "streaming_customer_rfm")
     path = _delta_job(spark, data_dir, run_dir, ("shop_orders", "order_payments"), _customer_deltas,
@@ -256,11 +257,11 @@ def streaming_customer_rfm(spark: SparkSession, data_dir: str, run_dir: str | No
 
 def customer_rfm_table(spark: SparkSession, path: str) -> DataFrame:
     d = _read_batches(spark, path, _CUSTOMER_DELTA_SCHEMA)
-    per = d.groupBy("customer_id").agg(
+    per = d.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum("frequency_orders").alias("frequency_orders"), F.sum("monetary_value").alias("monetary_value"),
         F.max("last_purchase").alias("last_purchase"),
     ).where(F.col("frequency_orders") > 0)
-    snapshot = per.select(F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).scalar()
+    snapshot = d.select(F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).scalar()
     return per.select(
         "customer_id", F.col("frequency_orders").cast("long").alias("frequency_orders"), "monetary_value",
         F.timestamp_diff("DAY", F.col("last_purchase"), snapshot).cast("int").alias("recency_days"),

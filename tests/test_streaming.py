@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, data_dir
 from shoplens.plans import tables
@@ -63,3 +64,28 @@ def test_resume_after_stop_equals_reference_sql(spark, job):
     _land(spark, src, landing, range(2, 3))
     final = getattr(jobs, job)(spark, landing, run_dir=run_dir, max_files_per_trigger=1)
     assert_same_rows(final, duck_for(src).execute(reference_sql(job)).fetchall())
+
+
+def test_recency_counts_a_latest_order_without_customer(spark):
+    src = data_dir("odd")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    _land(spark, src, landing, range(0, 1), chunks=1)
+    orders = spark.read.parquet(f"{landing}/shop_orders.parquet")
+    # A made-up order, later than all others, that names no customer.
+    late = orders.limit(1).select(*[
+        F.lit({"order_id": "late", "order_status": "created", "order_purchase_timestamp": "2026-03-01 00:00:00"}.get(c)).cast("string").alias(c)
+        for c in orders.columns
+    ])
+    payments = spark.read.parquet(f"{landing}/order_payments.parquet")
+    paid = payments.limit(1).withColumns({"order_id": F.lit("late"), "payment_value": F.lit("5.00")})
+    late.write.mode("append").parquet(f"{landing}/shop_orders.parquet")
+    paid.write.mode("append").parquet(f"{landing}/order_payments.parquet")
+    got = jobs.streaming_customer_rfm(spark, landing)
+    want = tables.customer_rfm(spark, landing)
+    assert want.agg(F.min("recency_days")).first()[0] > 30
+    assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
+
+
+def test_reading_a_stream_without_output_twice(spark, tmp_path):
+    for _ in range(2):
+        assert jobs.current_fact(spark, str(tmp_path / "none")).count() == 0
