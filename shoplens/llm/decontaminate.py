@@ -13,11 +13,11 @@ some stretch of ``WINDOW`` aligned words holds it and agrees in ``MIN_SHARE`` of
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,24 +27,21 @@ MASKS = ("11101011", "11001111")
 WINDOW = 13  # words of the shortest overlap that counts; shorter items count whole
 MIN_SHARE = 0.8
 FILTER_BITS = 24
-MAX_KNOWN = 500_000
+MAX_HITS = 50_000  # rows of one batch
 
 
-class _Words:
-    """64-bit hashes of a text's words: lower case, without punctuation."""
+def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all words of the texts, end to end, and where each text starts (and the last ends).
 
-    def __init__(self):
-        self.known: dict[str, tuple[int, ...]] = {}
-
-    def hashes(self, text: str) -> np.ndarray:
-        import xxhash
+    Words are lower case and without punctuation.  A text without words has one empty word.
+    """
+    from pandas.util import hash_array
 
-        words = text.split()
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        for word in set(words) - self.known.keys():
-            self.known[word] = tuple(xxhash.xxh64_intdigest(w) for w in re.findall(r"\w+", word.lower()))
-        return np.array([h for word in words for h in self.known[word]], np.uint64)
+    plain = pc.replace_substring_regex(pc.utf8_lower(pa.array(texts, pa.large_string())), r"[^\pL\pN_]+", " ")
+    split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(plain))
+    words = split.flatten().dictionary_encode()
+    distinct = hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
+    return distinct[words.indices.to_numpy()], split.offsets.to_numpy()
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -58,10 +55,11 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return seeds
 
 
-def _around(words: np.ndarray, at: np.ndarray, span: int) -> np.ndarray:
-    """Words from WINDOW before each seed to WINDOW after it; 0 outside the text."""
-    padded = np.concatenate([np.zeros(WINDOW, np.uint32), words.astype(np.uint32) | 1, np.zeros(WINDOW + span, np.uint32)])
-    return padded[at[:, None] + np.arange(2 * WINDOW + span)[None, :]]
+def _around(words: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray, span: int) -> np.ndarray:
+    """Words from WINDOW before each seed to WINDOW after it; 0 outside its text."""
+    places = at[:, None] + np.arange(-WINDOW, WINDOW + span)
+    inside = (places >= first[:, None]) & (places < end[:, None])
+    return np.where(inside, words[places.clip(0, len(words) - 1)].astype(np.uint32) | np.uint32(1), np.uint32(0))
 
 
 def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,34 +73,32 @@ def _seed_rows(table: DataFrame, id_col: str, text_col: str, name: str, allowed:
     span = max(map(len, MASKS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = _Words()
         filled = None if allowed is None else np.unpackbits(np.frombuffer(allowed, np.uint8), bitorder="little")
         for batch in batches:
-            keys, at = batch.column(0), 0
+            keys, done = batch.column(0), 0
             for group in chunks(batch.column(1).to_pylist()):
-                owner, seeds, places, around, sizes = [], [], [], [], []
-                for text in group:
-                    words = hasher.hashes(text)
-                    for mask in MASKS:
-                        own = _seeds(words, mask)
-                        if filled is None:
-                            hit = np.arange(len(own))
-                        else:
-                            a, b = _bits(own)
-                            hit = np.flatnonzero(filled[a] & filled[b])
-                        owner += [at] * len(hit)
-                        seeds.append(own[hit])
-                        places.append(hit)
-                        sizes += [len(words)] * len(hit)
-                        if len(hit):
-                            around += [x.tobytes() for x in _around(words, hit, span)]
-                    at += 1
-                if owner:
-                    yield pa.RecordBatch.from_arrays(
-                        [keys.take(pa.array(owner)), pa.array(np.concatenate(seeds).view(np.int64)),
-                         pa.array(np.concatenate(places), pa.int32()), pa.array(sizes, pa.int32()), pa.array(around, pa.binary())],
-                        ["id", "seed", "at", "n", "around"],
-                    )
+                words, starts = _words(group)
+                for mask in MASKS:
+                    seeds = _seeds(words, mask)
+                    if filled is None:
+                        at = np.arange(len(seeds))
+                    else:
+                        a, b = _bits(seeds)
+                        at = np.flatnonzero(filled[a] & filled[b])
+                    owner = np.searchsorted(starts, at, "right") - 1
+                    whole = at + len(mask) <= starts[owner + 1]  # a seed lies in one text
+                    at, owner = at[whole], owner[whole]
+                    first, end = starts[owner], starts[owner + 1]
+                    for i in range(0, len(at), MAX_HITS):
+                        part = slice(i, i + MAX_HITS)
+                        around = _around(words, at[part], first[part], end[part], span)
+                        yield pa.RecordBatch.from_arrays(
+                            [keys.take(pa.array(owner[part] + done)), pa.array(seeds[at[part]].view(np.int64)),
+                             pa.array((at - first)[part], pa.int32()), pa.array((end - first)[part], pa.int32()),
+                             pa.array([row.tobytes() for row in around], pa.binary())],
+                            ["id", "seed", "at", "n", "around"],
+                        )
+                done += len(group)
 
     kind = table.schema[id_col].dataType.simpleString()
     rows = table.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
