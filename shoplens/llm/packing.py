@@ -43,7 +43,7 @@ def token_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id))
         for batch in batches:
-            ids = encoder.encode(batch.column(1).to_pylist())
+            ids = encoder.encode(text.as_py() for text in batch.column(1))
             rows = (
                 (key, i, i * capacity, min(capacity, len(all_) // 4 - i * capacity), all_[4 * i * capacity : 4 * (i + 1) * capacity])
                 for key, all_ in zip(batch.column(0).to_pylist(), ids)

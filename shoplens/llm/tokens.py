@@ -17,7 +17,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pyarrow as pa
 from pyspark import Broadcast
 
-MAX_KNOWN = 700_000  # words remembered before starting afresh
+MAX_KNOWN = 350_000  # words remembered before starting afresh
 # Letters up to U+024F, then ASCII signs: words that no normalisation or split pattern cuts otherwise.
 LATIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]*)([!-/:-@\[-`{-~]*)")
 
