@@ -23,16 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.tokens import LATIN, byte_letters, chunks, kept, read_vocabulary
+from shoplens.llm.tokens import LATIN, Known, byte_letters, chunks, kept, read_vocabulary
 
 # Unicode white space, as the vocabulary's own split pattern understands it.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+SPACE_LETTER = "\u0120"  # how a byte-level vocabulary writes a space
 MAX_KNOWN = 700_000  # words remembered before starting afresh
 
 
 def _steps(counts: list[int]) -> bytes:
-    """Differences of neighbouring counts."""
-    return array("i", map(sub, counts, [0, *counts])).tobytes()
+    """Differences of neighbouring counts; the first is always 0 and left out."""
+    return array("h", map(sub, counts[1:], counts)).tobytes()
 
 
 class PrefixCounter:
@@ -44,51 +45,58 @@ class PrefixCounter:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         spec = json.loads(vocabulary)
         self.tokens = spec["model"]["vocab"]
-        self.letters = byte_letters() | {32: "\u0120"}
-        self.longest = max(map(len, self.tokens))
+        self.letters = byte_letters() | {32: SPACE_LETTER}
+        self.begun = {token[:n] for token in self.tokens for n in range(len(token) + 1)}
+        self.ahead = Known(self._ahead)
+        self.shorter = Known(lambda token: self._ending(token[1:]))
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True)))})") if special else None
         self.words = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-        self.fits: dict[tuple[str, str], bool] = {}
-        self.pieces: dict[str, tuple[list[int], list[str]]] = {}
-        self.known: dict[str, bytes] = {}
+        self.fits = Known(self._fit)
+        self.parts = Known(self._part)
+        self.known = Known(self._word)
 
-    def _fit(self, before: str, token: str) -> bool:
-        """Whether the library leaves the two tokens as they are when they meet."""
-        found = [t.value for t in self.tokenizer.model.tokenize(before + token)]
-        self.fits[before, token] = found == [t for t in (before, token) if t]
-        return self.fits[before, token]
+    def _fit(self, pair: tuple[str, str]) -> bool:
+        """Whether the library leaves two tokens as they are when they meet."""
+        return [t.value for t in self.tokenizer.model.tokenize("".join(pair))] == [t for t in pair if t]
+
+    def _ending(self, text: str) -> str:
+        """The longest token that ends a text."""
+        return next(text[n:] for n in range(len(text)) if text[n:] in self.tokens)
+
+    def _ahead(self, text: str) -> tuple[str, str]:
+        """The longest end of a text that begins a token, and the longest that is one."""
+        state = next(text[n:] for n in range(len(text) + 1) if text[n:] in self.begun)
+        return state, self._ending(state)
 
     def _piece(self, piece: str) -> list[int]:
-        """Counts at the byte prefixes of a pre-token (one letter per byte)."""
-        if piece in self.pieces:
-            return self.pieces[piece][0]
-        # Words often begin like one seen before: go on from there.
-        seen = next((n for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.pieces), 0)
-        counts, last = map(list, self.pieces[piece[:seen]]) if seen else ([0], [""])
-        tokens, fits = self.tokens, self.fits
-        for end in range(seen + 1, len(piece) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = piece[start:end]
-                if token in tokens:
-                    fit = fits.get((last[start], token))
-                    if fit or fit is None and self._fit(last[start], token):
-                        counts.append(counts[start] + 1)
-                        last.append(token)
-                        break
-        self.pieces[piece] = counts, last
+        """Counts at the byte prefixes of a pre-token (one letter per byte), the empty one first."""
+        counts, last, state = [0], [""], ""
+        fits, ahead = self.fits, self.ahead
+        for end, letter in enumerate(piece, 1):
+            state, token = ahead[state + letter]
+            while not fits[last[end - len(token)], token]:
+                token = self.shorter[token]
+            counts.append(counts[end - len(token)] + 1)
+            last.append(token)
         return counts
 
+    def _part(self, part: str) -> bytes:
+        """Change of the count at every code point of Latin letters or of signs."""
+        if part.isascii():
+            counts = self._piece(part.replace(" ", SPACE_LETTER))
+        else:
+            counts = self._piece(part.translate(self.letters))
+            counts = [counts[n] for n in accumulate((1 + (c > "\x7f") for c in part), initial=0)]
+        return _steps(counts)
+
     def _word(self, word: str) -> bytes:
         """Change of the count at every code point of a word with the white space before it."""
         latin = LATIN.fullmatch(word, word[0] == " ")
         if latin and latin.group(1):
-            signs = latin.group(2)
-            letters = word[: len(word) - len(signs)]
-            own = self._piece(letters.translate(self.letters))
-            counts = own[1:] if letters.isascii() else [own[n] for n in accumulate(1 + (c > "\x7f") for c in letters)]
-            return _steps(counts + [own[-1] + n for n in self._piece(signs)[1:]] if signs else counts)
-        counts, done = [], 0
+            cut = latin.end(1)
+            return self.parts[word] if cut == len(word) else self.parts[word[:cut]] + self.parts[word[cut:]]
+        counts, done = [0], 0
         for piece, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(word):
             own = self._piece(piece)
             at = 0
@@ -105,30 +113,28 @@ class PrefixCounter:
             own, at = self._piece(piece), 0
             for i, letter in enumerate(space):
                 at += len(letter.encode())
-                counts[i] = own[at]
+                counts[i + 1] = own[at]
         return _steps(counts)
 
     def counts(self, text: str) -> np.ndarray:
         """``counts[i]``: tokens of the first i + 1 code points."""
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-            self.pieces.clear()
+            self.parts.clear()
             self.fits.clear()
-        out = []
+        out, before = [], ""
         for part in self.special.split(text) if self.special else (text,):
             if self.special and self.special.fullmatch(part):
-                # Until it is complete, a special token is ordinary text.
-                steps = np.frombuffer(b"".join(map(self._look, self.words.findall(part[:-1]))), "<i4")
-                out += [steps.tobytes(), (1 - steps.sum()).astype("<i4").tobytes()]
+                # Until it is complete, a special token is ordinary text that goes on from the last word.
+                words = self.words.findall(before + part[:-1])
+                steps = np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<i2")[len(before) :]
+                out += [steps.tobytes(), (1 - steps.sum()).astype("<i2").tobytes()]
+                before = ""
             else:
-                out += map(self._look, self.words.findall(part))
-        return np.frombuffer(b"".join(out), "<i4").cumsum()
-
-    def _look(self, word: str) -> bytes:
-        found = self.known.get(word)
-        if found is None:
-            found = self.known[word] = self._word(word)
-        return found
+                words = self.words.findall(part)
+                out += map(self.known.__getitem__, words)
+                before = words[-1] if words else ""
+        return np.frombuffer(b"".join(out), "<i2").cumsum(dtype=np.int32)
 
 
 def token_counts(

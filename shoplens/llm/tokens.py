@@ -21,6 +21,9 @@ MAX_KNOWN = 350_000  # words remembered before starting afresh
 # Letters up to U+024F, then ASCII signs: words that no normalisation or split pattern cuts otherwise.
 LATIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]*)([!-/:-@\[-`{-~]*)")
 
+# Beyond these letters, lower-casing before normalising may change the outcome.
+CASED = re.compile(r"[^\x00-\u012f\u0131-\u024f]")
+
 
 def byte_letters() -> dict[int, str]:
     """How a byte-level vocabulary writes the Latin letters beyond ASCII."""
@@ -36,15 +39,15 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-class _Known(dict):
-    """Words and their ids; a new word is encoded when it is first looked up."""
+class Known(dict):
+    """Results by argument, such as the ids of a word; each is worked out when first looked up."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+    def __init__(self, find: Callable):
+        self.find = find
 
-    def __missing__(self, word: str) -> bytes:
-        self[word] = ids = self.encode(word)
-        return ids
+    def __missing__(self, key):
+        self[key] = found = self.find(key)
+        return found
 
 
 class Encoder:
@@ -57,7 +60,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.by_word = bool(json.loads(vocabulary)["model"].get("end_of_word_suffix"))
         self.end = b"" if end_id is None else end_id.to_bytes(4, "little")
-        self.known = _Known(self._word_ids)
+        self.known = Known(self._word_ids)
         self.parts: dict[str, bytes] = {}
         self.letters = byte_letters()
 
@@ -85,6 +88,7 @@ class Encoder:
             if not self.by_word:
                 yield from (ids + self.end for ids in self._ids(group))
                 continue
+            group = [t if CASED.search(t) else t.lower() for t in group]  # fewer words to know
             words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in group]
             if len(self.known) > MAX_KNOWN:
                 self.known.clear()
