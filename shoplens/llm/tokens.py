@@ -58,7 +58,9 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.by_word = bool(json.loads(vocabulary)["model"].get("end_of_word_suffix"))
+        spec = json.loads(vocabulary)
+        self.by_word = bool(spec["model"].get("end_of_word_suffix"))
+        self.special = [token["content"].lower() for token in spec["added_tokens"]]
         self.end = b"" if end_id is None else end_id.to_bytes(4, "little")
         self.known = Known(self._word_ids)
         self.parts: dict[str, bytes] = {}
@@ -66,14 +68,15 @@ class Encoder:
 
     def _word_ids(self, word: str) -> bytes:
         """Latin words go straight to the library's model, without its steps for whole texts."""
-        latin = LATIN.fullmatch(word)
+        # Some capitals have a small form beyond these letters.
+        latin = LATIN.fullmatch(word) and LATIN.fullmatch(word.lower())
         if not latin:
             return next(self._ids([word]))
         out = b""
         for part in latin.groups():
             ids = self.parts.get(part) if part else b""
             if ids is None:
-                found = self.tokenizer.model.tokenize(part.lower().translate(self.letters))
+                found = self.tokenizer.model.tokenize(part.translate(self.letters))
                 ids = self.parts[part] = array("I", [t.id for t in found]).tobytes()
             out += ids
         return out
@@ -82,14 +85,20 @@ class Encoder:
         for done in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array("I", done.ids).tobytes()
 
+    def _lower(self, text: str) -> str:
+        """The text in lower case, which leaves fewer words to know, unless that may change its ids."""
+        if CASED.search(text):
+            return text
+        lower = text.lower()
+        return text if any(token in lower for token in self.special) else lower  # special tokens have a case
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """A null text is an empty one."""
         for group in chunks(texts):
             if not self.by_word:
                 yield from (ids + self.end for ids in self._ids(group))
                 continue
-            group = [t if CASED.search(t) else t.lower() for t in group]  # fewer words to know
-            words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in group]
+            words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in map(self._lower, group)]
             if len(self.known) > MAX_KNOWN:
                 self.known.clear()
                 self.parts.clear()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import decontaminate, fingerprints, licenses, packing, quality, sharding, simhash, token_counts, token_files, warc
+from shoplens.llm.tokens import Encoder, read_vocabulary
 from shoplens.session import run_folder
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -187,6 +188,17 @@ def test_token_files_give_back_the_library_ids(spark, vocabulary, odd_docs):
         at += n
 
 
+def test_capitals_and_special_tokens_get_the_library_ids(vocabulary):
+    path = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    # Made-up words with every Latin letter; a curly quote keeps a text from being lower-cased as a whole.
+    texts = [form.format(chr(code)) for code in range(0xC0, 0x250) for form in ("{0}li A{0}, {0}", "\u201c {0}li A{0}, {0}")]
+    for token in ("<|endoftext|>", "<|ENDOFTEXT|>", "<|StartOfText|>"):  # made up to look like special tokens
+        texts += [token, f"One{token}Two {token}", f"\u201c {token}"]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in Encoder(read_vocabulary(path)).encode(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_code_lengths_are_limited_and_complete():
     counts = {i: 2**i for i in range(30)}
     for longest in (5, 8, 20):
