@@ -17,9 +17,14 @@ KEEP_FROM = 0.3  # quality score of the weakest document that stays
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """A document without an id goes by a negative number made from its text."""
+    """Key documents by id and text, as different texts may share an id.
+
+    A document without an id goes by a negative number made from its text.
+    """
     own = -F.abs(F.xxhash64("text") % (1 << 62)) - 1
-    return docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), own))
+    number = F.coalesce(F.col("doc_id").cast("long"), own)
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    return docs.withColumn("_key", F.struct(number.alias("number"), digest.alias("digest")))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

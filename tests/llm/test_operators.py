@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoplens.llm import decontaminate, fingerprints, licenses, packing, quality, sharding, simhash, token_counts, token_files, warc
 from shoplens.llm.tokens import Encoder, read_vocabulary
 from shoplens.session import run_folder
@@ -291,6 +292,20 @@ def test_masks_hit_every_window_with_two_replaced_words():
             )
 
 
+# Pipeline
+
+
+def test_different_texts_that_share_an_id_are_judged_one_by_one(spark, tmp_path):
+    a, b, c, d = (prose(200 + i, 120) for i in range(4))
+    rows = [(0, a), (1, b), (1, a), (1, c), (1, c), (None, d), (None, None), (2, c.upper())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r["text"] or "") for r in corpus_pipeline.one_of_each(spark, docs, "").collect())
+    assert kept == sorted([a, b, c, d, ""])
+    spark.createDataFrame([(0, " ".join(b.split()[20:50]))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = Counter(tuple(r) for r in corpus_pipeline.without_benchmarks(spark, docs, str(tmp_path)).collect())
+    assert clean == Counter(row for row in rows if row[1] != b)
+
+
 # Quality
 
 
