@@ -3,7 +3,8 @@
 A seed is a mask over neighbouring words: it hashes some positions and ignores the
 others.  Two passages that differ in an ignored word still share the seed, so a few
 masks catch passages in which words were replaced.  The masks below hit every
-stretch of ``WINDOW`` words with at most two replaced ones.
+stretch of ``WINDOW`` words with at most two replaced ones.  Shorter items have
+masks of their own, and documents are searched with those only if there are such items.
 
 The benchmark's seeds also fill a bit filter of fixed size, which tasks use to drop
 nearly all document seeds before anything is shuffled.  The rest is joined by hash
@@ -13,7 +14,9 @@ some stretch of ``WINDOW`` aligned words holds it and agrees in ``MIN_SHARE`` of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,10 +29,28 @@ from shoplens.llm.tokens import chunks
 MASKS = ("11101011", "11001111")
 WINDOW = 13  # words of the shortest overlap that counts; shorter items count whole
 MIN_SHARE = 0.8
+SHORT = (1, 2, 3, 4, 5, 7, 10)  # lengths with masks of their own; items in between use the next shorter one's
 FILTER_BITS = 24
 MAX_HITS = 50_000  # rows of one batch
 
 
+def masks_for(n: int) -> list[str]:
+    """Masks that hit every item of ``n`` words in which no more are replaced than ``MIN_SHARE`` accepts.
+
+    A short item is divided into parts, more than can hold replaced words, and each
+    mask leaves out as many parts as there may be such words.
+    """
+    if n >= WINDOW:
+        return list(MASKS)
+    size = max((s for s in SHORT if s <= n), default=0)
+    replaced = size - math.ceil(MIN_SHARE * size)
+    parts = 2 * replaced + 1
+    return sorted({
+        "".join("0" if i * parts // size in out else "1" for i in range(size)).strip("0")
+        for out in combinations(range(parts), replaced) if size
+    })
+
+
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts, end to end, and where each text starts (and the last ends).
 
@@ -68,26 +89,49 @@ def _bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds & low, seeds >> np.uint64(64 - FILTER_BITS)
 
 
-def _seed_rows(table: DataFrame, id_col: str, text_col: str, name: str, allowed: np.ndarray | None) -> DataFrame:
-    """Seeds of every whole text with the words around them, those in ``allowed`` only."""
+def _ends(seeds: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Where each seed of a text comes first and last."""
+    order = np.lexsort((seeds, owner))  # stable, so places stay in order
+    change = (np.diff(seeds[order]) != 0) | (np.diff(owner[order]) != 0)
+    edge = np.ones(min(1, len(seeds)), bool)
+    return np.sort(order[np.concatenate([edge, change]) | np.concatenate([change, edge])])
+
+
+def _seed_rows(table: DataFrame, id_col: str, text_col: str, name: str, allowed: bytes | None, lengths: list[int]) -> DataFrame:
+    """Seeds of every whole text with the words around them.
+
+    Without ``allowed`` the texts are items, each with the masks for its length.
+    Otherwise they are documents, which get the masks for all ``lengths`` of items and
+    keep the seeds in ``allowed`` only.
+    """
     span = max(map(len, MASKS))
+    users: dict[str, list[int]] = {}  # lengths of items by mask
+    for n in lengths:
+        for mask in masks_for(n):
+            users.setdefault(mask, []).append(n)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = None if allowed is None else np.unpackbits(np.frombuffer(allowed, np.uint8), bitorder="little")
+        empty = _words([""])[0]
         for batch in batches:
             keys, done = batch.column(0), 0
             for group in chunks(batch.column(1).to_pylist()):
                 words, starts = _words(group)
-                for mask in MASKS:
+                sizes = np.where(words[starts[:-1]] == empty, 0, np.diff(starts).clip(max=WINDOW))
+                for mask, used_by in users.items():
                     seeds = _seeds(words, mask)
                     if filled is None:
-                        at = np.arange(len(seeds))
+                        at = np.flatnonzero(np.repeat(np.isin(sizes, used_by), np.diff(starts))[: len(seeds)])
                     else:
                         a, b = _bits(seeds)
                         at = np.flatnonzero(filled[a] & filled[b])
                     owner = np.searchsorted(starts, at, "right") - 1
                     whole = at + len(mask) <= starts[owner + 1]  # a seed lies in one text
                     at, owner = at[whole], owner[whole]
+                    if filled is not None and "0" not in mask and max(used_by) == len(mask):
+                        # The seed is the whole item, so what is around it doesn't matter.
+                        ends = _ends(seeds[at], owner)
+                        at, owner = at[ends], owner[ends]
                     first, end = starts[owner], starts[owner + 1]
                     for i in range(0, len(at), MAX_HITS):
                         part = slice(i, i + MAX_HITS)
@@ -131,19 +175,21 @@ def find_overlaps(
 
     Returns the document's id, the item's id, and ``first_word`` and ``last_word``, the
     starts of the first and last seed of the overlap (words counted from 0).  Null and
-    empty texts hold nothing, and items with fewer words than a mask are too short to tell.
-    Repeated rows give one row.
+    empty texts hold nothing.  Short items count whole, so an item of one word is found
+    in every document with that word.  Repeated rows give one row.
     """
-    items = _seed_rows(benchmark, item_id_col, item_text_col, "item", None)
+    items = _seed_rows(benchmark, item_id_col, item_text_col, "item", None, list(range(1, WINDOW + 1)))
     bits = items.select(F.explode(F.array(
-        F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1), F.shiftrightunsigned("seed", 64 - FILTER_BITS)
+        F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1), F.shiftrightunsigned("seed", 64 - FILTER_BITS),
+        F.least("item_n", F.lit(WINDOW)) + (1 << FILTER_BITS),  # beyond the filter: which lengths there are
     )).alias("bit")).groupBy(F.shiftright("bit", 5).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(bit & 31 AS int))")).alias("bits")
     )
-    filled = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    filled = np.zeros((1 << (FILTER_BITS - 5)) + 1, np.uint32)
     for word, value in bits.collect():  # the filter's size bounds this, not the benchmark's
         filled[word] = value
-    mine = _seed_rows(docs, id_col, text_col, "doc", filled.tobytes())
+    lengths = [n for n in range(1, WINDOW + 1) if int(filled[-1]) >> n & 1]
+    mine = _seed_rows(docs, id_col, text_col, "doc", filled[:-1].tobytes(), lengths)
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, id_col), (benchmark, item_id_col))]
     hits = mine.join(items, "seed").mapInArrow(_agree, f"doc_id {kinds[0]}, item_id {kinds[1]}, doc_at int")
     return hits.groupBy("doc_id", "item_id").agg(

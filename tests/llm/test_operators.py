@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -292,6 +293,29 @@ def test_masks_hit_every_window_with_two_replaced_words():
             )
 
 
+def test_short_items_are_found_with_as_many_replaced_words_as_longer_ones(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    texts, want = [None, "", "w1x0 and w1x0 or w1x0"], {(2, 1)}
+    for n, words in items.items():
+        for replaced in range(min(n, 3) + 1):
+            for places in combinations(range(n), replaced):
+                if n - replaced >= decontaminate.MIN_SHARE * n:
+                    want.add((len(texts), n))
+                changed = ["other" if i in places else word for i, word in enumerate(words)]
+                texts.append(" ".join(["before", *changed, "after"]))
+        if n >= 5:
+            want |= {(len(texts), n), (len(texts) + 1, n)}
+            texts += [" ".join(words[1:]), " ".join(words[:-1])]  # a word is missing where the text begins or ends
+    benchmark = spark.createDataFrame([*((n, " ".join(w)) for n, w in items.items()), (13, None), (14, " .")], "item_id long, text string")
+    docs = table(spark, texts)
+    rows = decontaminate.find_overlaps(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in rows} == want and len(rows) == len(want)
+    assert next((r["first_word"], r["last_word"]) for r in rows if r["doc_id"] == 2) == (0, 4)
+    for n in (5, 7):  # alone, an item needs no masks of others
+        alone = decontaminate.find_overlaps(docs, benchmark.where(F.col("item_id") == n)).collect()
+        assert {(r["doc_id"], r["item_id"]) for r in alone} == {pair for pair in want if pair[1] == n}
+
+
 # Pipeline
 
 
