@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from table_checks import data_dir
 from shoplens.operators import delay, forecast
 from shoplens.plans import tables
 

@@ -7,7 +7,7 @@ import tempfile
 import numpy as np
 import pytest
 
-from conftest import data_dir, duck_for
+from table_checks import data_dir, duck_for
 from shoplens.operators import segmentation
 from shoplens.operators.sql import reference_sql
 from shoplens.plans import tables

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from shoplens.operators import delay, forecast, segmentation
 from shoplens.plans import tables
 

@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from shoplens.functions.cleaning import epoch_micros
 from shoplens.operators import perturb, prepare
 from shoplens.sources.raw import read_raw

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck_for
+from table_checks import assert_same_rows, data_dir, duck_for
 from shoplens.operators.sql import available, reference_sql
 from shoplens.plans import tables
 from shoplens.streaming import jobs as streaming

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from conftest import data_dir
+from table_checks import data_dir
 from shoplens.sources.raw import RAW_TABLES, read_raw, write_table
 
 

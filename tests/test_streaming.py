@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir
+from table_checks import assert_same_rows, data_dir
 from shoplens.plans import tables
 from shoplens.streaming import jobs
 
@@ -53,7 +53,7 @@ def test_resume_after_stop_equals_batch(spark, job, batch):
 
 @pytest.mark.parametrize("job", ["streaming_monthly_kpis", "streaming_late_rate"])
 def test_resume_after_stop_equals_reference_sql(spark, job):
-    from conftest import duck_for
+    from table_checks import duck_for
     from shoplens.operators.sql import reference_sql
 
     src = data_dir("odd")
