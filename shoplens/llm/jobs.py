@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import decontaminate, fingerprints, licenses, packing, quality, sharding, simhash, token_counts, token_files, warc
+from shoplens.llm import (
+    decontaminate, fingerprints, licenses, packing, quality, search, secret_scan, sharding, simhash, token_counts, token_files, warc,
+)
 from shoplens.session import run_folder
 
 END_ID = 1
@@ -108,3 +110,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of all documents and of copies whose second half was replaced."""
     return fingerprints.splice_check(read(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: numbers by kind, their places, and a digest of those of the basic kinds."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    found = secret_scan.scan_secrets(docs, run_folder(spark, "secret-ledger"))
+    basic = F.array(F.lit("assign"), F.lit("access"), F.lit("hex"))
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", number("assign").alias("n_assign"), number("access").alias("n_access"), number("hex").alias("n_hex"),
+        F.sha2(places(F.filter("secrets", lambda s: F.array_contains(basic, s["kind"]))).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+    )
