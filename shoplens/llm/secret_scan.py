@@ -50,6 +50,7 @@ RULES = (
     Rule("chat_bot", 1, r"\bxox[abeoprs]-[A-Za-z0-9-]{20,}", 0, ("xox",)),
     Rule("url_login", 1, r"://[^\s/:@]*:([^\s/@]+)@", 6, ("://",)),
 )
+SPREAD = 32  # tasks that share the rows of one content when findings are joined back
 LEDGER = "blob string, rules array<string>, spans array<struct<rule: string, start: int, end: int>>"
 
 
@@ -130,7 +131,9 @@ def scan_secrets(
         F.substring_index(s["rule"], "@", 1).alias("kind"), s["start"].alias("start"), s["end"].alias("end")
     )).alias("_secrets"))
     none = F.array().cast("array<struct<kind: string, start: int, end: int>>")
+    # One content may hold a third of all rows: these are dealt by the task they come from, too.
+    found = found.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     return (
-        versions.withColumn("_blob", blob).join(found, "_blob", "left")
-        .withColumn("secrets", F.coalesce("_secrets", none)).drop("_blob", "_secrets")
+        versions.withColumns({"_blob": blob, "_part": F.spark_partition_id() % SPREAD}).join(found, ["_blob", "_part"], "left")
+        .withColumn("secrets", F.coalesce("_secrets", none)).drop("_blob", "_part", "_secrets")
     )
