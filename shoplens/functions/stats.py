@@ -148,6 +148,50 @@ def exact_percentiles(
     )
 
 
+def group_percentiles(
+    df: DataFrame, value, ps: Sequence[float], group_cols: Sequence[str], buckets: int | None = None
+) -> DataFrame:
+    """``exact_percentiles`` for any number of groups, such as all sellers of a marketplace.
+
+    One array of boundaries serves all groups, so nothing is kept per group
+    but the sizes of the buckets it has values in.  A group with a large
+    share of all rows is still ranked bucket by bucket.  Output columns: the
+    group columns, ``p`` and ``value``; groups without values have no rows.
+    """
+    g = list(group_cols)
+    vals = df.select(*g, col_(value).cast("double").alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    counted = _fixed(vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    bounds = _fixed(counted.select(_bucket_bounds(F.col("_v"), _bucket_count(df, buckets)).alias("_bounds")))
+    bucketed = _attach(counted, bounds, []).withColumn("_b", _bucket_index(F.col("_v"), F.col("_bounds"))).drop("_bounds")
+    sizes = bucketed.groupBy(*g, "_b").agg(F.sum("_c").alias("_bn"))
+    whole = Window.partitionBy(*g)
+    before = whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumns({"_off": F.coalesce(F.sum("_bn").over(before), F.lit(0)), "_n": F.sum("_bn").over(whole)})
+    # The ranks between which each percentile lies, kept with the bucket that holds them.
+    targets = F.array(*[
+        F.struct(F.lit(float(p)).alias("p"), side(F.lit(float(p)) * (F.col("_n") - 1)).cast("long").alias("k"))
+        for p in ps for side in (F.floor, F.ceil)
+    ])
+    wanted = sizes.withColumn(
+        "_t", F.array_distinct(F.filter(targets, lambda t: (t["k"] >= F.col("_off")) & (t["k"] < F.col("_off") + F.col("_bn"))))
+    ).where(F.size("_t") > 0).select(*g, "_b", "_off", "_n", "_t")
+    running = F.sum("_c").over(
+        Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    same = [F.col(f"v.{c}").eqNullSafe(F.col(f"w.{c}")) for c in (*g, "_b")]
+    ranked = bucketed.alias("v").join(wanted.alias("w"), same).select("v.*", "w._off", "w._n", "w._t").withColumn(
+        "_end", F.col("_off") + running
+    )
+    found = ranked.select(*g, "_v", "_n", "_end", "_c", F.explode("_t").alias("_t")).where(
+        (F.col("_t.k") < F.col("_end")) & (F.col("_t.k") >= F.col("_end") - F.col("_c"))
+    )
+    part = F.col("p") * (F.col("_n") - 1)
+    low, high = F.min("_v"), F.max("_v")
+    return found.select(*g, F.col("_t.p").alias("p"), "_v", "_n").groupBy(*g, "p", "_n").agg(
+        low.alias("_low"), high.alias("_high")
+    ).select(*g, "p", (F.col("_low") + (F.col("_high") - F.col("_low")) * (part - F.floor(part))).alias("value"))
+
+
 def positions(
     df: DataFrame,
     order_cols: Sequence,

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.cleaning import days_between, epoch_micros, hours_between, month_start, norm_status, strip_ws
-from shoplens.functions.stats import exact_percentiles, positions, running_sums
+from shoplens.functions.stats import exact_percentiles, group_percentiles, positions, running_sums
 from shoplens.session import checkpoint_root
 
 N_SPLITS = 3
@@ -462,6 +462,30 @@ def state_delivery_performance(fact: DataFrame) -> DataFrame:
     )
 
 
+def seller_delivery_performance(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per marketplace seller: delivered orders, late rate, median and p95 lead time.
+
+    ``orders`` are processed orders.  An order counts once for each of its
+    sellers, and copies of orders or lines change nothing.  Lead times below 0
+    are left out of the percentiles, which are NULL if none remain.  Sellers
+    may be many, and one may have a large share of all orders.
+    """
+    lead = days_between("order_purchase_timestamp", "order_delivered_timestamp")
+    delivered = delivered_orders(orders).groupBy("order_id").agg(F.first(_late()).alias("late"), F.first(lead).alias("lead"))
+    sold = lines.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id").distinct()
+    rows = sold.join(delivered, "order_id").select("seller_id", "late", "lead")
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    lead_times = group_percentiles(rows.where(F.col("lead") >= 0), "lead", [0.5, 0.95], ["seller_id"])
+    wide = lead_times.groupBy("seller_id").agg(
+        F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("p50_lead_time_days"),
+        F.max(F.when(F.col("p") == 0.95, F.col("value"))).alias("p95_lead_time_days"),
+    )
+    return rows.groupBy("seller_id").agg(F.count(F.lit(1)).alias("orders"), F.avg("late").alias("late_rate")).join(
+        wide, "seller_id", "left"
+    )
+
+
 def late_rate_by_category(fact: DataFrame) -> DataFrame:
     """Per dominant category: delivered volume, late rate and mean delay."""
     return (

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import delay
+from shoplens.operators import baskets, delay
 from shoplens.operators import exploration as ex
 from shoplens.operators import mining, perturb, prepare, quality
 from shoplens.operators import forecast as fc
@@ -216,6 +216,14 @@ def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mining.cohort_retention_matrix(mining.cohort_retention(_valid(spark, data_dir)))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five others most often bought in the same order."""
+    return baskets.products_bought_together(_raw(spark, data_dir).lines)
+
+
+def category_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which category customers buy next, how likely and after how many days."""
+    return baskets.category_purchase_sequences(_valid(spark, data_dir, "dominant_category"))
 
 
 # Segmentation -------------------------------------------------------------------
@@ -378,6 +386,12 @@ def state_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay.state_delivery_performance(_delay_fact(spark, data_dir, "delivery_lead_time_days"))
 
 
+def seller_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered orders, late rate, median and p95 lead time per marketplace seller."""
+    raw = _raw(spark, data_dir)
+    return delay.seller_delivery_performance(prepare.processed_orders(raw.orders), raw.lines)
+
+
 def late_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate and mean delay per dominant category."""
     return delay.late_rate_by_category(_delay_fact(spark, data_dir, "delay_vs_estimated_days"))
@@ -400,6 +414,12 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_references(_raw(spark, data_dir))
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments don't match what their lines cost, and why."""
+    raw = _raw(spark, data_dir)
+    return quality.payment_reconciliation(raw.lines, raw.payments)
+
+
 def shift_dates_to_target(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timestamps moved by one offset so the latest delivery lands on the target date."""
     return perturb.shift_dates_to_target(prepare.processed_orders(_raw(spark, data_dir).orders))

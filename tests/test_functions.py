@@ -159,3 +159,19 @@ def test_never_late_baseline_scores_zero(spark):
     scored = spark.createDataFrame([(0, 0.1), (1, 0.9)], "late int, prob_late double")
     r = never_late_baseline(scored).collect()[0]
     assert (r["precision"], r["recall"], r["f1"]) == (0.0, 0.0, 0.0)
+
+
+def test_percentiles_of_many_groups(spark):
+    """Thousands of small groups, one with a third of all rows, and one of equal values."""
+    rng = np.random.default_rng(3)
+    rows = [(f"g{i % 2000}", float(x)) for i, x in enumerate(rng.normal(size=6000).round(3))]
+    rows += [("hot", float(x)) for x in rng.exponential(size=3000)] + [("same", 2.0)] * 50 + [("none", None), (None, 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    for buckets in (None, 500):
+        got = {(r["g"], r["p"]): r["value"] for r in S.group_percentiles(df, "x", [0.0, 0.5, 0.95], ["g"], buckets).collect()}
+        values = {}
+        for g, x in rows:
+            if x is not None:
+                values.setdefault(g, []).append(x)
+        assert set(got) == {(g, p) for g in values for p in (0.0, 0.5, 0.95)}
+        assert all(abs(got[g, p] - np.quantile(v, p)) < 1e-9 for g, v in values.items() for p in (0.0, 0.5, 0.95))
