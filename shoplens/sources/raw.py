@@ -89,11 +89,18 @@ def normalize_columns(df: DataFrame) -> DataFrame:
 
 # Values given to optional columns that an export lacks.
 DEFAULT_VALUES = {
+    "product_category_name": "Otros",
     "dominant_category": "Otros",
     "customer_state": "NA",
     "order_status": "delivered",
 }
 
+# Fields of a CSV export that stand for a missing value; case matters.
+MISSING_TOKENS = (
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
 
 def with_default_columns(df: DataFrame, defaults: dict, types: dict | None = None) -> DataFrame:
     """Add each absent column of ``defaults`` as a typed constant (NULL allowed).
@@ -135,16 +142,35 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_csv_table(spark: SparkSession, path: str, name: str, missing=MISSING_TOKENS) -> DataFrame:
+    """Read the CSV export of raw table ``name``: headed UTF-8, one file or a folder of part files.
+
+    Header names are normalised, so ``Order ID`` is ``order_id``.  A field that
+    is exactly one of ``missing`` is NULL; other text stays as it is, with its
+    quotes, commas, line breaks and outer spaces, and codes keep their leading
+    zeros.  Fails without the key columns; other absent columns get their value
+    of ``DEFAULT_VALUES``, or NULL.
+
+    A quoted line break can't be told from a row's end in the middle of a file,
+    so each file is read by one task: large exports need several part files.
+    """
+    df = normalize_columns(spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True))
+    require_columns(df, REQUIRED_COLUMNS[name], name)
+    known = df.select(*[F.when(~F.col(c).isin(*missing), F.col(c)).alias(c) for c in df.columns])
+    defaults = {c: v for c, v in DEFAULT_VALUES.items() if c in RAW_SCHEMAS[name].names}
+    return conform(with_default_columns(known, defaults), RAW_SCHEMAS[name], REQUIRED_COLUMNS[name], what=name)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table from ``data_dir`` with its declared schema.
 
     Parquet is read with the file's own schema (footer only), checked for the
-    key columns and conformed; CSV is read as headed text.
+    key columns and conformed; for CSV see ``read_csv_table``.
     """
     if fmt == "parquet":
         df = spark.read.parquet(table_path(data_dir, name))
     elif fmt == "csv":
-        df = normalize_columns(spark.read.csv(f"{data_dir.rstrip('/')}/{name}.csv", header=True, escape='"'))
+        return read_csv_table(spark, f"{data_dir.rstrip('/')}/{name}.csv", name)
     else:
         raise ValueError(f"unknown format {fmt}")
     return conform(df, RAW_SCHEMAS[name], REQUIRED_COLUMNS[name], what=name)

@@ -6,7 +6,7 @@ import tempfile
 from collections import Counter
 
 from table_checks import data_dir
-from shoplens.sources.raw import RAW_TABLES, read_raw, write_table
+from shoplens.sources.raw import MISSING_TOKENS, RAW_TABLES, read_raw, write_table
 
 
 def test_csv_round_trip_keeps_every_value(spark):
@@ -17,12 +17,6 @@ def test_csv_round_trip_keeps_every_value(spark):
         write_table(original, f"{out}/{name}.csv", fmt="csv")
         back = read_raw(spark, out, name, fmt="csv")
         assert back.schema == original.schema
-        want = Counter(tuple("" if v == "" else v for v in r) for r in original.collect())
-        got = Counter(tuple(r) for r in back.collect())
-        # CSV cannot tell an empty string from a missing value.
-        assert _blank_as_null(got) == _blank_as_null(want), name
-
-
-
-def _blank_as_null(rows: Counter) -> Counter:
-    return Counter(tuple(None if v == "" else v for v in r) for r in rows.elements())
+        # An export writes a missing value as text, so text that reads like one is missing.
+        want = Counter(tuple(None if v in MISSING_TOKENS else v for v in r) for r in original.collect())
+        assert Counter(tuple(r) for r in back.collect()) == want, name
