@@ -23,7 +23,8 @@ all rows costs one row, not one hot task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Hashable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -192,23 +193,79 @@ def group_percentiles(
     ).select(*g, "p", (F.col("_low") + (F.col("_high") - F.col("_low")) * (part - F.floor(part))).alias("value"))
 
 
+MARKS = 1000  # quantiles that narrow the search for a median
+FEW = 5000  # values that are sorted in one place
+
+
+def medians(df: DataFrame, columns: Mapping[Hashable, Column]) -> dict[Hashable, float | None]:
+    """Exact medians of many expressions over one table, without copying or sorting its rows.
+
+    Each pass counts the values at the ends of a range and between them, and
+    takes approximate quantiles of the latter.  The counts tell whether the
+    middle value is one of the ends; if not, the quantiles give a range a few
+    hundred times smaller for the next pass.  Few remaining values are
+    collected and sorted.  NULL and NaN are left out; the median of no values
+    is None.
+    """
+    values = {name: F.nanvl(c.cast("double"), F.lit(None).cast("double")) for name, c in columns.items()}
+    # For an even number of values the median lies between two of them.
+    ranges = {(name, side): (-math.inf, math.inf, False) for name in values for side in (1, 0)}
+    ranks: dict[tuple, int] = {}
+    found: dict[tuple, float | None] = {}
+    while ranges:
+        asked = sorted({(str(name), name, *r) for (name, _), r in ranges.items()}, key=lambda a: (a[0], *a[2:]))
+        aggs = []
+        for i, (_, name, low, high, few) in enumerate(asked):
+            v = values[name]
+            inside = F.when((v > low) & (v < high), v)
+            quantiles = F.percentile_approx(inside, [j / MARKS for j in range(MARKS + 1)], SKETCH_ACCURACY)
+            aggs.append(F.struct(
+                F.count_if(v < low).alias("before"), F.count_if(v == low).alias("at_low"), F.count(inside).alias("n"),
+                F.count_if(v == high).alias("at_high"), F.min(inside).alias("min"), F.max(inside).alias("max"),
+                (F.sort_array(F.collect_list(inside)) if few else quantiles).alias("values"),
+            ).alias(str(i)))
+        rows = dict(zip([a[1:] for a in asked], df.agg(*aggs).first()))
+        for (name, side), (low, high, few) in list(ranges.items()):
+            r = rows[name, low, high, few]
+            total = r["at_low"] + r["n"] + r["at_high"]
+            rank = ranks.setdefault((name, side), (total - side) // 2) - r["before"]
+            place = rank - r["at_low"]
+            if total and 0 <= place < r["n"] and not few:
+                if r["n"] <= FEW:
+                    ranges[name, side] = low, high, True
+                else:  # the quantiles' error is well below one mark
+                    mark = place * MARKS // r["n"]
+                    ranges[name, side] = (
+                        r["values"][mark - 1] if mark > 1 else r["min"],
+                        r["values"][mark + 2] if mark + 2 < MARKS else r["max"], False,
+                    )
+                continue
+            del ranges[name, side]
+            found[name, side] = None if not total else low if place < 0 else high if place >= r["n"] else r["values"][place]
+    return {name: None if found[name, 0] is None else (found[name, 0] + found[name, 1]) / 2 for name in values}
+
+
 def positions(
     df: DataFrame,
     order_cols: Sequence,
     group_cols: Sequence[str] = (),
     name: str = "position",
     buckets: int | None = None,
+    total: str | None = None,
 ) -> DataFrame:
     """Add a 0-based row position in ``order_cols`` order (within each group).
 
     The first order column must be numeric (use ``epoch_micros`` for a
     timestamp); later columns break ties.  Rows that tie on every order
-    column get consecutive positions in an unspecified order.
+    column get consecutive positions in an unspecified order.  ``total``
+    names a column for the number of rows of a table without groups.
     """
     g = list(group_cols)
     orders = [col_(c) for c in order_cols]
     keyed = _fixed(df.withColumn("_key", orders[0].cast("double")))
     bounds = _fixed(keyed.groupBy(*g).agg(_bucket_bounds(F.col("_key"), _bucket_count(df, buckets)).alias("_bounds")))
+    if total:
+        keyed = keyed.withColumn(total, F.lit(keyed.count()))
     bucketed = _attach(keyed, bounds, g).withColumn("_b", _bucket_index(F.col("_key"), F.col("_bounds"))).drop(
         "_bounds"
     )

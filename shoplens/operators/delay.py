@@ -5,11 +5,9 @@ Scale notes:
 
 * Positions for the time folds come from ``functions.stats.positions``
   (bucketed ranks), never from a window over the whole table.
-* Per-fold preprocessing statistics (medians, means, deviations, modes,
-  levels) are a few numbers per feature and fold; they are computed with
-  distributed aggregates and collected, like fitting a scaler.
-* The model is MLlib's distributed logistic regression (executors aggregate
-  gradients, the driver steps L-BFGS) over a checkpointed feature table.
+* ``operators.late_model`` fits all folds' models over one checkpointed
+  feature table: statistics are taken once per fold and added up, and MLlib's
+  distributed logistic regression aggregates gradients on the executors.
 * ROC area, average precision and the curves are computed from one row per
   distinct score with running sums (bucketed, exact); the F1 threshold grid
   needs one aggregate with 21 groups.
@@ -17,17 +15,14 @@ Scale notes:
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.cleaning import days_between, epoch_micros, hours_between, month_start, norm_status, strip_ws
 from shoplens.functions.stats import exact_percentiles, group_percentiles, positions, running_sums
+from shoplens.operators.late_model import MAX_ITER, TOLERANCE, LateModel, fit_late_models
 from shoplens.session import checkpoint_root
+from shoplens.sources.raw import require_columns
 
 N_SPLITS = 3
 NUMERIC_FEATURES = (
@@ -40,8 +35,11 @@ FEATURE_COLUMNS = (
 )
 GRID_STEPS = 20
 DEFAULT_THRESHOLD = 0.5
-MAX_ITER = 5000
-TOLERANCE = 1e-9
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
+RISK_COLUMNS = (
+    "order_id", "order_status", "order_purchase_timestamp", "order_approved_at", "order_delivered_timestamp",
+    "order_estimated_delivery_date", "items", "payment_value", "dominant_category", "customer_state",
+)
 
 
 def delivered_orders(fact: DataFrame) -> DataFrame:
@@ -66,22 +64,26 @@ def late_delivery_labels(fact: DataFrame) -> DataFrame:
     return rows.withColumn("late_rate", rows.select(F.avg("late")).scalar())
 
 
-def labelled_features(fact: DataFrame) -> DataFrame:
-    """Delay features with the purchase time kept for ordering."""
+def purchase_features() -> list:
+    """What is known of an order soon after its purchase."""
     purchase = F.col("order_purchase_timestamp")
-    return delivered_orders(fact).select(
-        "order_id",
-        month_start(purchase).alias("month"),
-        _late().alias("late"),
+    return [
         days_between(purchase, "order_estimated_delivery_date").alias("promised_lead_time_days"),
         hours_between(purchase, "order_approved_at").alias("time_to_approve_hours"),
-        "items",
-        "payment_value",
+        F.col("items"),
+        F.col("payment_value"),
         F.weekday(purchase).alias("dow"),
         F.hour(purchase).alias("hour"),
-        "dominant_category",
-        "customer_state",
-        purchase.alias("order_purchase_timestamp"),
+        F.col("dominant_category"),
+        F.col("customer_state"),
+    ]
+
+
+def labelled_features(fact: DataFrame) -> DataFrame:
+    """Delay features with the purchase time kept for ordering."""
+    return delivered_orders(fact).select(
+        "order_id", month_start("order_purchase_timestamp").alias("month"), _late().alias("late"),
+        *purchase_features(), "order_purchase_timestamp",
     )
 
 
@@ -98,9 +100,8 @@ def assign_folds(labelled: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
     every earlier position; positions before n - n_splits*t are warm-up
     (fold -1).  Adds ``position``, ``fold`` and ``_n``, ``_t``.
     """
-    ranked = positions(labelled, [epoch_micros("order_purchase_timestamp"), F.col("order_id")])
-    n = labelled.select(F.count(F.lit(1))).scalar()
-    ranked = ranked.withColumns({"_n": n, "_t": F.floor(n / F.lit(n_splits + 1)).cast("long")})
+    ranked = positions(labelled, [epoch_micros("order_purchase_timestamp"), F.col("order_id")], total="_n")
+    ranked = ranked.withColumn("_t", F.floor(F.col("_n") / F.lit(n_splits + 1)).cast("long"))
     first_test = F.col("_n") - F.lit(n_splits) * F.col("_t")
     fold = F.when((F.col("_t") == 0) | (F.col("position") < first_test), F.lit(-1)).otherwise(
         F.floor((F.col("position") - first_test) / F.col("_t")) + 1
@@ -109,96 +110,27 @@ def assign_folds(labelled: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
 
 
 def delay_cv_folds(fact: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
-    return assign_folds(labelled_features(fact), n_splits).select("position", "order_id", "fold")
+    rows = delivered_orders(fact).select("order_id", "order_purchase_timestamp")
+    return assign_folds(rows, n_splits).select("position", "order_id", "fold")
 
 
-def _fold_training(folded: DataFrame, n_splits: int) -> DataFrame:
-    """Every row once per fold whose training set holds it (``train_fold``)."""
-    starts = [
-        F.struct(F.lit(k).alias("k"), (F.col("_n") - F.lit(n_splits + 1 - k) * F.col("_t")).alias("start"))
-        for k in range(1, n_splits + 1)
-    ]
-    return folded.select("*", F.explode(F.array(*starts)).alias("_s")).where(
-        (F.col("_t") > 0) & (F.col("position") < F.col("_s.start"))
-    ).withColumn("train_fold", F.col("_s.k")).drop("_s")
-
-
-def _fit_stats(train: DataFrame, n_splits: int) -> dict:
-    """Per training fold: medians, means, deviations, modes, levels and class counts."""
-    long_num = train.select(
-        "train_fold",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in NUMERIC_FEATURES
-        ])).alias("_f"),
-    ).select("train_fold", "_f.feature", "_f.x")
-    medians = {
-        (r["train_fold"], r["feature"]): r["value"]
-        for r in exact_percentiles(long_num, "x", [0.5], group_cols=["train_fold", "feature"]).collect()
-    }
-    imputed = train.select(
-        "train_fold", "late",
-        *[
-            F.coalesce(
-                F.col(c).cast("double"),
-                F.element_at(F.create_map(*[
-                    x for k in range(1, n_splits + 1) if (k, c) in medians
-                    for x in (F.lit(k), F.lit(medians[(k, c)]))
-                ] or [F.lit(0), F.lit(None).cast("double")]), F.col("train_fold")),
-            ).alias(c)
-            for c in NUMERIC_FEATURES
-        ],
-        *CATEGORICAL_FEATURES,
-    )
-    moments = {
-        r["train_fold"]: r for r in imputed.groupBy("train_fold").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("late").alias("n_late"),
-            *[F.avg(c).alias(f"mean_{c}") for c in NUMERIC_FEATURES],
-            *[F.stddev_pop(c).alias(f"std_{c}") for c in NUMERIC_FEATURES],
-        ).collect()
-    }
-    long_cat = train.select(
-        "train_fold",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("v")) for c in CATEGORICAL_FEATURES]))
-        .alias("_f"),
-    ).select("train_fold", "_f.feature", "_f.v")
-    # Label counts per fold and column: at most folds x (category and region
-    # labels) rows, collected once for both the modes and the levels.
-    counts = long_cat.where(F.col("v").isNotNull()).groupBy("train_fold", "feature", "v").agg(
-        F.count(F.lit(1)).alias("c")
-    ).collect()
-    modes: dict = {}
-    levels: dict = {}
-    for r in counts:
-        key = (r["train_fold"], r["feature"])
-        levels.setdefault(key, set()).add(r["v"])
-        best = modes.get(key)
-        if best is None or (-r["c"], r["v"]) < (-best[1], best[0]):
-            modes[key] = (r["v"], r["c"])
-    modes = {k: v for k, (v, _) in modes.items()}
-    return {"medians": medians, "moments": moments, "modes": modes,
-            "levels": {k: sorted(v) for k, v in levels.items()}}
-
-
-def _design(df: DataFrame, k: int, stats: dict) -> tuple[DataFrame, list[str]]:
-    """Imputed, standardised numerics and one-hot categoricals for fold ``k``."""
-    cols, names = [], []
-    m = stats["moments"][k]
-    for c in NUMERIC_FEATURES:
-        med = stats["medians"].get((k, c))
-        if med is None:
-            continue  # no training value at all: the feature is dropped
-        std = m[f"std_{c}"]
-        scale = 1.0 if not std else std
-        x = (F.coalesce(F.col(c).cast("double"), F.lit(med)) - F.lit(m[f"mean_{c}"])) / F.lit(scale)
-        cols.append(x.alias(f"_x_{c}"))
-        names.append(f"_x_{c}")
-    for c in CATEGORICAL_FEATURES:
-        mode = stats["modes"].get((k, c))
-        value = F.coalesce(F.col(c), F.lit(mode)) if mode is not None else F.col(c)
-        for i, level in enumerate(stats["levels"].get((k, c), [])):
-            cols.append(F.coalesce((value == F.lit(level)).cast("double"), F.lit(0.0)).alias(f"_x_{c}_{i}"))
-            names.append(f"_x_{c}_{i}")
-    return df.select("*", *cols), names
+def folded_features(fact: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
+    """Labelled features with their time fold, computed once for all that fit and score them."""
+    checkpoint_root(fact.sparkSession)
+    return assign_folds(labelled_features(fact), n_splits).select(*FEATURE_COLUMNS, "fold").checkpoint(eager=True)
+
+
+def _scored_folds(folded: DataFrame, models: dict[int, LateModel]) -> DataFrame:
+    """Each row scored by the model that learned from the folds before its own."""
+    probability = F.lit(0.0)
+    for k, model in models.items():
+        probability = F.when(F.col("fold") == k, model.probability()).otherwise(probability)
+    # Every metric reads the predictions several times: score once.
+    return folded.select("order_id", "month", "fold", "late", probability.alias("prob_late")).checkpoint(eager=True)
+
+
+def _test_folds(folded: DataFrame) -> list[int]:
+    return sorted(r["fold"] for r in folded.select("fold").distinct().collect() if r["fold"] >= 1)
 
 
 def delay_oof_predictions(
@@ -207,56 +139,40 @@ def delay_oof_predictions(
     """Out-of-fold late probabilities from a model refitted on each fold's past.
 
     For fold k the preprocessing and the model see only rows before the
-    fold's test range.  Loss: sum of w_i * logloss + 1/2 ||beta||^2 with
-    balanced weights w_i = n_train / (2 * rows of the class) and an
-    unpenalised intercept; MLlib's objective is that divided by sum(w) =
-    n_train, hence ``regParam = 1 / n_train`` without internal
-    standardisation.  Warm-up rows get probability 0.0 and fold -1.
+    fold's test range (see ``late_model``).  Warm-up rows get probability 0.0
+    and fold -1.
     """
-    spark = fact.sparkSession
-    checkpoint_root(spark)
-    # The labelled rows are built once; ranking, statistics, fits and scoring
-    # then read checkpoints instead of rebuilding the fact.
-    labelled = labelled_features(fact).checkpoint(eager=True)
-    folded = assign_folds(labelled, n_splits).checkpoint(eager=True)
-    train_all = _fold_training(folded, n_splits)
-    stats = _fit_stats(train_all, n_splits)
-    folds = []
-    for k in range(1, n_splits + 1):
-        m = stats["moments"].get(k)
-        if m is None or m["n"] == 0:
-            continue
-        if m["n_late"] == 0 or m["n_late"] == m["n"]:
-            raise ValueError(f"training rows of fold {k} hold a single class")
-        folds.append(k)
-
-    def fit_and_score(k: int) -> DataFrame:
-        n, n_late = stats["moments"][k]["n"], stats["moments"][k]["n_late"]
-        train = train_all.where(F.col("train_fold") == k)
-        design, names = _design(train, k, stats)
-        weight = F.when(F.col("late") == 1, F.lit(n / (2.0 * n_late))).otherwise(F.lit(n / (2.0 * (n - n_late))))
-        assembler = VectorAssembler(inputCols=names, outputCol="features")
-        lr = LogisticRegression(
-            featuresCol="features", labelCol="label", weightCol="w", regParam=1.0 / n, elasticNetParam=0.0,
-            standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
-        )
-        model = lr.fit(assembler.transform(design).select(
-            "features", F.col("late").cast("double").alias("label"), weight.alias("w")
-        ))
-        test, _ = _design(folded.where(F.col("fold") == k), k, stats)
-        return model.transform(assembler.transform(test)).select(
-            "order_id", "month", "fold", "late", vector_to_array("probability")[1].alias("prob_late")
-        )
+    folded = folded_features(fact, n_splits)
+    models = fit_late_models(folded, _test_folds(folded), NUMERIC_FEATURES, CATEGORICAL_FEATURES, max_iter, tol)
+    return _scored_folds(folded, models)
 
-    # The folds' fits are independent Spark jobs: submit them together.
-    with ThreadPoolExecutor(max_workers=max(1, len(folds))) as pool:
-        scored = list(pool.map(fit_and_score, folds))
-    warm = folded.where(F.col("fold") == -1).select("order_id", "month", "fold", "late", F.lit(0.0).alias("prob_late"))
-    out = warm
-    for part in scored:
-        out = out.unionByName(part)
-    # Every metric reads the predictions several times: score once.
-    return out.checkpoint(eager=True)
+
+def open_orders(fact: DataFrame) -> DataFrame:
+    """Orders still under way, one row each, with their features."""
+    return fact.where(
+        norm_status("order_status").isin(*OPEN_STATUSES)
+        & F.col("order_delivered_timestamp").isNull()
+        & F.col("order_purchase_timestamp").isNotNull()
+        & F.col("order_estimated_delivery_date").isNotNull()
+    ).select("order_id", "order_estimated_delivery_date", *purchase_features()).dropDuplicates(["order_id"])
+
+
+def open_orders_late_risk(fact: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
+    """Probability of late delivery of every order under way, and whether it calls for action.
+
+    The model learns from all delivered orders; ``at_risk`` compares its
+    probability with the threshold that served best in the time folds.  Open
+    orders have no part in either.
+    """
+    require_columns(fact, RISK_COLUMNS, "fact_orders")
+    folded = folded_features(fact, n_splits)
+    tests = _test_folds(folded)
+    models = fit_late_models(folded, [*tests, n_splits + 1], NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    whole = models.pop(n_splits + 1)
+    best = best_threshold(scored_rows(_scored_folds(folded, models))).first()
+    threshold = best["threshold"] if best else DEFAULT_THRESHOLD
+    scored = open_orders(fact).select("order_id", "order_estimated_delivery_date", whole.probability().alias("prob_late"))
+    return scored.withColumn("at_risk", F.col("prob_late") >= F.lit(threshold))
 
 
 # Evaluation ------------------------------------------------------------------------
@@ -430,6 +346,35 @@ def delay_fold_metrics(oof: DataFrame) -> DataFrame:
     )
 
 
+def delay_model_vs_baseline(oof: DataFrame) -> DataFrame:
+    """Means over the folds for the model and for never predicting a delay.
+
+    The baseline scores every order 0, so its figures follow from each fold's
+    counts: one threshold for all rows gives a ROC area of one half and an
+    average precision equal to the late rate.  Folds with one class have no
+    ROC area and are left out of its mean.
+    """
+    scored = scored_rows(oof)
+    conf = confusion_at(scored, DEFAULT_THRESHOLD, ["fold"])
+    tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
+    rows, late = tp + fp + fn + tn, tp + fn
+    precision, recall, f1 = _prf(tp, fp, fn)
+    zero = F.lit(0.0)
+
+    def metrics(model: str, roc_auc, avg_precision, precision, recall, f1, accuracy):
+        return F.struct(
+            F.lit(model).alias("model"), roc_auc.alias("roc_auc"), avg_precision.alias("avg_precision"),
+            precision.alias("precision"), recall.alias("recall"), f1.alias("f1"), accuracy.alias("accuracy"),
+        )
+
+    both = conf.join(ranking_metrics(scored, ["fold"]), "fold").select(F.inline(F.array(
+        metrics("logistic", F.col("roc_auc"), F.coalesce("avg_precision", zero), precision, recall, f1, (tp + tn) / rows),
+        metrics("never_late", F.when((late > 0) & (late < rows), 0.5), late / rows, zero, zero, zero, 1 - late / rows),
+    )))
+    names = [c for c in both.columns if c != "model"]
+    return both.groupBy("model").agg(*[F.avg(c).alias(c) for c in names])
+
+
 def late_delivery_cv(oof: DataFrame) -> DataFrame:
     """Volume and late rate over all labelled rows; pooled out-of-fold metrics."""
     volume = oof.agg(F.count(F.lit(1)).alias("orders"), F.avg("late").alias("late_rate"))

@@ -136,6 +136,8 @@ def _delay(r: Refresh) -> None:
     def scored() -> DataFrame:
         return delay.scored_rows(oof())
 
+    r.publish("open_orders_late_risk", lambda: delay.open_orders_late_risk(r.fact(delay.RISK_COLUMNS)))
+    r.publish("delay_model_vs_baseline", lambda: delay.delay_model_vs_baseline(oof()))
     r.publish("late_delivery_cv", lambda: delay.late_delivery_cv(oof()))
     r.publish("delay_fold_metrics", lambda: delay.delay_fold_metrics(oof()))
     r.publish("delay_best_threshold", lambda: delay.best_threshold(scored()))

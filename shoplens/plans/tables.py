@@ -331,7 +331,7 @@ def _delay_fact(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
 
 def late_delivery_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late flag of each delivered order and the overall late rate."""
-    return delay.late_delivery_labels(_delay_fact(spark, data_dir))
+    return delay.late_delivery_labels(prepare.processed_orders(_raw(spark, data_dir).orders))
 
 
 def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,7 +341,7 @@ def delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding-window time fold of each labelled row."""
-    return delay.delay_cv_folds(_delay_fact(spark, data_dir))
+    return delay.delay_cv_folds(prepare.processed_orders(_raw(spark, data_dir).orders))
 
 
 def delay_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,6 +349,16 @@ def delay_oof_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay.delay_oof_predictions(_delay_fact(spark, data_dir))
 
 
+def open_orders_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late probability of every order still under way, and whether it is at risk."""
+    return delay.open_orders_late_risk(_delay_fact(spark, data_dir))
+
+
+def delay_model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean fold metrics of the late-delivery model beside never predicting a delay."""
+    return delay.delay_model_vs_baseline(delay_oof_predictions(spark, data_dir))
+
+
 def delay_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area, average precision and precision / recall / F1 at 0.5 per fold."""
     return delay.delay_fold_metrics(delay_oof_predictions(spark, data_dir))

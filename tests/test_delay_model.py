@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from shoplens.operators import delay
+from shoplens.operators.late_model import LateModel, fit_late_models
 from shoplens.plans import tables
 
 
@@ -94,3 +95,71 @@ def test_single_class_training_fails(spark):
     )
     with pytest.raises(ValueError, match="single class"):
         delay.delay_oof_predictions(fact)
+
+
+def test_open_orders_match_numpy_model(spark):
+    """Trained on all delivered orders; the threshold is the best of the time folds."""
+    fact = tables._delay_fact(spark, data_dir("sf0.001"))
+    train = delay.delay_features(fact).toPandas()
+    status = F.regexp_replace(F.lower("order_status"), "[^a-z]", "")
+    rows = fact.where(
+        status.isin("created", "approved", "invoiced", "processing", "shipped") & F.col("order_delivered_timestamp").isNull()
+        & F.col("order_purchase_timestamp").isNotNull() & F.col("order_estimated_delivery_date").isNotNull()
+    ).select("order_id", *delay.purchase_features()).toPandas().drop_duplicates("order_id").set_index("order_id")
+    y = train["late"].to_numpy(float)
+    theta = _newton(_design(train, train), y, np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum()))))
+    want = pd.Series(1 / (1 + np.exp(-_design(train, rows) @ theta)), index=rows.index)
+    got = delay.open_orders_late_risk(fact).toPandas().set_index("order_id")
+    assert len(want) > 5 and sorted(got.index) == sorted(want.index)
+    assert np.abs(got["prob_late"] - want.loc[got.index]).max() < 1e-5
+    best = delay.best_threshold(delay.scored_rows(delay.delay_oof_predictions(fact))).first()["threshold"]
+    assert (got["at_risk"] == (got["prob_late"] >= best)).all()
+
+
+def test_model_survives_as_a_table(spark):
+    rows = spark.createDataFrame(
+        [(i % 3, int(i % 5 > 2), float(i % 7), None, "ab"[i % 2] if i % 4 else None) for i in range(60)],
+        "fold int, late int, x double, empty double, c string",
+    ).checkpoint()
+    model = fit_late_models(rows, [3], ["x", "empty"], ["c"])[3]
+    back = LateModel.from_table(model.to_table(spark))
+    assert back == model and [x.name for x in model.numerics] == ["x"]
+    new = spark.createDataFrame([(None, None), (2.0, "unseen")], "x double, c string")
+    assert all(0 < r[0] < 1 for r in new.select(back.probability()).collect())
+
+
+def test_free_text_is_no_category(spark, monkeypatch):
+    monkeypatch.setattr("shoplens.operators.late_model.MAX_LEVELS", 10)
+    rows = spark.createDataFrame([(0, i % 2, f"text {i}") for i in range(30)], "fold int, late int, c string")
+    with pytest.raises(ValueError, match="too many"):
+        fit_late_models(rows, [1], [], ["c"])
+
+
+def test_model_and_baseline_side_by_side(spark):
+    """Made-up scores; the third fold has no late order."""
+    rng = np.random.default_rng(6)
+    folds = {k: [(int(rng.random() < p), round(rng.random(), 1)) for _ in range(80)] for k, p in ((1, 0.3), (2, 0.6), (3, 0.0))}
+    rows = [(k, late, score) for k, part in folds.items() for late, score in part] + [(-1, 1, 0.0)]
+    oof = spark.createDataFrame(rows, "fold int, late int, prob_late double")
+    got = {r["model"]: r.asDict() for r in delay.delay_model_vs_baseline(oof).collect()}
+
+    def metrics(part, constant):
+        y = np.array([late for late, _ in part])
+        s = np.array([0.0 if constant else score for _, score in part])
+        pred, out = s >= 0.5, {}
+        wins = [(a > b) + (a == b) / 2 for a in s[y == 1] for b in s[y == 0]]
+        out["roc_auc"] = np.mean(wins) if wins else np.nan
+        out["avg_precision"] = sum(
+            (y[s == t].sum() / y.sum()) * y[s >= t].mean() for t in np.unique(s)) if y.any() else 0.0
+        tp = (pred & (y == 1)).sum()
+        out["precision"] = tp / pred.sum() if pred.any() else 0.0
+        out["recall"] = tp / y.sum() if y.any() else 0.0
+        both = out["precision"] + out["recall"]
+        out["f1"] = 2 * out["precision"] * out["recall"] / both if both else 0.0
+        out["accuracy"] = (pred == (y == 1)).mean()
+        return out
+
+    for name, constant in (("logistic", False), ("never_late", True)):
+        each = [metrics(part, constant) for part in folds.values()]
+        for metric in each[0]:
+            assert abs(got[name][metric] - np.nanmean([m[metric] for m in each])) < 1e-9, (name, metric)

@@ -175,3 +175,19 @@ def test_percentiles_of_many_groups(spark):
                 values.setdefault(g, []).append(x)
         assert set(got) == {(g, p) for g in values for p in (0.0, 0.5, 0.95)}
         assert all(abs(got[g, p] - np.quantile(v, p)) < 1e-9 for g, v in values.items() for p in (0.0, 0.5, 0.95))
+
+
+@pytest.mark.parametrize("few, marks", [(5000, 1000), (4, 10)])
+def test_exact_medians_of_many_expressions(spark, monkeypatch, few, marks):
+    monkeypatch.setattr(S, "FEW", few)
+    monkeypatch.setattr(S, "MARKS", marks)
+    rng = np.random.default_rng(1)
+    data = {
+        "normal": rng.normal(size=3001), "even": rng.normal(size=3000), "two": [1.0] * 1500 + [2.0] * 1500,
+        "tied": [3.0] * 2000 + list(rng.normal(size=900)), "gap": [1.0] * 1000 + [1.5] + [2.0] * 1002,
+        "between": [0.0] * 1000 + [0.25] + [1.0] * 1001, "one": [5.0], "none": [], "infinite": [float("inf")] * 5 + [1.0] * 2,
+    }
+    rows = [(k, float(x)) for k, xs in data.items() for x in xs] + [("normal", None), ("even", float("nan"))]
+    df = spark.createDataFrame(rows, "k string, x double").repartition(5)
+    got = S.medians(df, {k: F.when(F.col("k") == k, F.col("x")) for k in data})
+    assert got == {k: float(np.median(xs)) if len(xs) else None for k, xs in data.items()}
