@@ -123,6 +123,7 @@ def _forecast(r: Refresh) -> None:
     r.publish("forecast_metrics", lambda: fc.forecast_metrics(series()))
     r.publish("forecast_winners", lambda: fc.forecast_winners(r.table("forecast_metrics")))
     r.publish("forecast_model_params", lambda: fc.forecast_model_params(series()))
+    r.publish("demand_forecast_next_months", lambda: fc.demand_forecast_next_months(series()))
     r.publish("forecast_backtest_tail", lambda: fc.forecast_backtest_tail(series()))
 
 

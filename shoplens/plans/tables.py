@@ -306,6 +306,11 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.demand_forecast_backtest(_demand_series(spark, data_dir))
 
 
+def demand_forecast_next_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming three months of each top category by its winning model."""
+    return fc.demand_forecast_next_months(_demand_series(spark, data_dir))
+
+
 def forecast_model_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parameters of each category's winning model, as one table."""
     return fc.forecast_model_params(_demand_series(spark, data_dir))
