@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from shoplens.functions.cleaning import days_between
 
 PARTNERS = 5
+OFFERS = 5
+SPREAD = 32  # tasks that share the buyers of one product
 
 
 def products_bought_together(lines: DataFrame, top: int = PARTNERS) -> DataFrame:
@@ -64,6 +66,36 @@ def products_bought_together(lines: DataFrame, top: int = PARTNERS) -> DataFrame
     )
 
 
+def customer_recommendations(rules: DataFrame, orders: DataFrame, lines: DataFrame, top: int = OFFERS) -> DataFrame:
+    """For each customer, ``top`` products they don't own yet but buyers of theirs took along.
+
+    ``rules`` are those of ``products_bought_together``.  A product is scored
+    by the most confident rule that leads to it from one the customer owns,
+    which is given as the reason (the smallest id on ties).  Orders without a
+    customer belong to nobody; customers and products need no entry in their
+    tables.  Half of all customers may own the best-seller, so its owners are
+    dealt over several tasks, and its few rules go to each.
+    """
+    known = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    buyers = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
+    owned = known.join(buyers, "order_id").select("customer_id", "product_id").distinct()
+    dealt = owned.withColumn("_part", F.pmod(F.xxhash64("customer_id"), F.lit(SPREAD)))
+    everywhere = rules.select(
+        "product_id", "other_product_id", "confidence",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("_part")
+    )
+    candidates = dealt.join(everywhere, ["product_id", "_part"]).groupBy(
+        "customer_id", F.col("other_product_id").alias("product_id")
+    ).agg(F.min(F.struct((-F.col("confidence")).alias("less"), F.col("product_id").alias("because"))).alias("_best"))
+    offers = candidates.join(owned, ["customer_id", "product_id"], "left_anti").select(
+        "customer_id", "product_id", (-F.col("_best.less")).alias("score"), F.col("_best.because").alias("because_product_id")
+    )
+    order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
+    return offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(
+        "customer_id", "rank", "product_id", "score", "because_product_id"
+    )
+
+
 def consecutive_orders(valid: DataFrame) -> DataFrame:
     """``antecedent``, ``consequent`` and ``days`` for each order and the customer's next one.
 

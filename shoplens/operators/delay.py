@@ -175,6 +175,52 @@ def open_orders_late_risk(fact: DataFrame, n_splits: int = N_SPLITS) -> DataFram
     return scored.withColumn("at_risk", F.col("prob_late") >= F.lit(threshold))
 
 
+def delay_feature_drift(closed: DataFrame, opened: DataFrame) -> DataFrame:
+    """How far each feature of open orders lies from that of the orders the model learned from.
+
+    ``distance`` is the largest gap between the two cumulative distributions
+    of a number (payments in cents), or half the summed gaps between the
+    shares of a text's values: 0 if alike, 1 if nothing is shared, NULL if one
+    side has no values.  Values are counted before they are put in order, so
+    frequent ones cost one row.
+    """
+    both = closed.select(*_drift_columns(), F.lit(1).alias("_closed")).unionByName(
+        opened.select(*_drift_columns(), F.lit(0).alias("_closed"))
+    ).checkpoint(eager=True)
+    names = (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)
+    is_closed = F.col("_closed") == 1
+    sizes = both.agg(F.count_if(is_closed).alias("c"), F.count_if(~is_closed).alias("o"), *[
+        F.count(F.when(side, F.col(c))).alias(f"{s}_{c}") for c in names for s, side in (("c", is_closed), ("o", ~is_closed))
+    ]).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col("c"), F.col("o"), F.col(f"c_{c}").alias("nc"), F.col(f"o_{c}").alias("no"))
+        for c in names
+    ])))
+
+    def counts(columns, kind: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(kind).alias("value")) for c in columns])
+        return both.select("_closed", F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(
+            F.sum("_closed").alias("closed"), F.sum(1 - F.col("_closed")).alias("opened")
+        )
+
+    small = F.broadcast(sizes)  # one row per feature
+    share = lambda c, n: F.try_divide(F.col(c), F.col(n))
+    ordered = running_sums(counts(NUMERIC_FEATURES, "double"), "value", ["closed", "opened"], group_cols=["feature"])
+    numbers = ordered.join(small, "feature").groupBy("feature").agg(
+        F.max(F.abs(share("cum_closed", "nc") - share("cum_opened", "no"))).alias("distance")
+    )
+    texts = counts(CATEGORICAL_FEATURES, "string").join(small, "feature").groupBy("feature").agg(
+        (F.sum(F.abs(share("closed", "nc") - share("opened", "no"))) / 2).alias("distance")
+    )
+    return sizes.join(numbers.unionByName(texts), "feature", "left").select(
+        "feature", "distance", (1 - share("nc", "c")).alias("null_share_closed"), (1 - share("no", "o")).alias("null_share_open")
+    )
+
+
+def _drift_columns() -> list:
+    cents = {"payment_value": F.round("payment_value", 2).alias("payment_value")}
+    return [cents.get(c, F.col(c)) for c in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES)]
+
+
 # Evaluation ------------------------------------------------------------------------
 
 def scored_rows(oof: DataFrame) -> DataFrame:

@@ -159,15 +159,18 @@ def order_delivery_metrics(processed: DataFrame) -> DataFrame:
     return with_delivery_metrics(processed).select("order_id", *METRIC_COLUMNS)
 
 
-def build_fact_orders(raw: RawTables, columns: Iterable[str] | None = None) -> DataFrame:
+def build_fact_orders(
+    raw: RawTables, columns: Iterable[str] | None = None, processed: DataFrame | None = None
+) -> DataFrame:
     """The order fact from the five raw tables.
 
     ``columns`` limits the output to the fact columns a caller needs; parts of
     the fact whose columns are not needed are not computed at all.
+    ``processed`` replaces the raw orders by typed ones, such as simulated ones.
     """
     wanted = list(FACT_COLUMNS) if columns is None else [c for c in FACT_COLUMNS if c in set(columns)]
     need = set(wanted)
-    fact = processed_orders(raw.orders)
+    fact = processed_orders(raw.orders) if processed is None else processed
     if need & {"items", "dominant_category"}:
         mapped = category_catalog_map(raw.products)
         per_order = lines_with_category(raw.lines, mapped).groupBy("order_id").agg(

@@ -9,13 +9,15 @@ operators.  Nothing is collected or written here; the refresh job in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import baskets, delay
 from shoplens.operators import exploration as ex
-from shoplens.operators import mining, perturb, prepare, quality
+from shoplens.operators import mining, perturb, prepare, quality, repurchase
 from shoplens.operators import forecast as fc
 from shoplens.operators import segmentation as seg
-from shoplens.sources.raw import read_raw_tables
+from shoplens.session import run_folder
+from shoplens.sources.raw import read_raw_tables, write_table
 
 BASE = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
 
@@ -221,6 +223,17 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.products_bought_together(_raw(spark, data_dir).lines)
 
 
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer, five products that buyers of their products took along."""
+    raw = _raw(spark, data_dir)
+    return baskets.customer_recommendations(baskets.products_bought_together(raw.lines), raw.orders, raw.lines)
+
+
+def customer_repurchase_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of buying again within 90 days."""
+    return repurchase.customer_repurchase_chance(_valid(spark, data_dir))
+
+
 def category_purchase_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which category customers buy next, how likely and after how many days."""
     return baskets.category_purchase_sequences(_valid(spark, data_dir, "dominant_category"))
@@ -359,6 +372,12 @@ def open_orders_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return delay.open_orders_late_risk(_delay_fact(spark, data_dir))
 
 
+def delay_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which inputs of the late-delivery model differ between delivered and open orders."""
+    fact = _delay_fact(spark, data_dir)
+    return delay.delay_feature_drift(delay.delay_features(fact), delay.open_orders(fact))
+
+
 def delay_model_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean fold metrics of the late-delivery model beside never predicting a delay."""
     return delay.delay_model_vs_baseline(delay_oof_predictions(spark, data_dir))
@@ -448,3 +467,20 @@ def simulate_repeat_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def simulate_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with a share marked cancelled and their delivery cleared."""
     return perturb.simulate_cancellations(prepare.processed_orders(_raw(spark, data_dir).orders))
+
+
+def simulation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline KPIs with simulated repeat buying and cancellations beside the actual ones.
+
+    The simulated orders and the fact built from them are written to the
+    session's shared folder.
+    """
+    raw = _raw(spark, data_dir)
+    folder = run_folder(spark, "simulation")
+    orders = perturb.simulate_cancellations(perturb.simulate_repeat_customers(prepare.processed_orders(raw.orders)))
+    write_table(orders, f"{folder}/orders")
+    write_table(prepare.build_fact_orders(raw, processed=spark.read.parquet(f"{folder}/orders")), f"{folder}/fact_orders")
+    simulated = ex.exploration_kpis(prepare.valid_orders(spark.read.parquet(f"{folder}/fact_orders")))
+    return exploration_kpis(spark, data_dir).withColumnRenamed("valor", "actual").join(
+        simulated.withColumnRenamed("valor", "simulated"), "kpi"
+    ).withColumn("change", F.col("simulated") - F.col("actual"))
