@@ -1,290 +1,120 @@
 """Streaming jobs that keep the fact table and its views current.
 
 Every job reads the raw tables of ``data_dir`` as file streams, keeps its
-progress and state under ``run_dir`` (a folder in the session's checkpoint
-location by default) and runs until the available input is consumed
-(``availableNow``); started again with the same ``run_dir`` it resumes from
-the saved progress.  Each micro-batch is written to ``<table>/batch_id=<n>``
-with overwrite, so a batch replayed after a failure replaces its own output
-instead of adding to it.  The readers at the bottom turn those batch folders
-into the current table.
+progress, its state and its table under ``run_dir`` (a folder in the session's
+checkpoint location by default) and runs until the available input is consumed
+(``availableNow``); started again with the same ``run_dir`` it resumes from the
+saved progress.
+
+Spark's streaming aggregation keeps running totals per order.  Each batch
+upserts the orders it touched into a table with one row per order, from which
+the views are computed with the operators of the batch tables: so a late line
+or payment moves its order's share exactly, and nothing is counted twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shoplens.functions.cleaning import month_start, norm_status
+from shoplens.functions.cleaning import month_start
 from shoplens.operators.delay import delivered_orders
+from shoplens.operators.exploration import gmv_by_category
 from shoplens.operators.prepare import (
     CANCEL_STATUSES,
     FACT_COLUMNS,
     GEO_COLUMNS,
     typed_order_columns,
+    valid_orders,
     with_delivery_metrics,
 )
+from shoplens.operators.segmentation import customer_rfm
 from shoplens.session import run_folder
-from shoplens.sources.raw import read_raw
-from shoplens.streaming.order_state import TEXT_TIMES, order_changes, order_events, read_stream
+from shoplens.sources.raw import read_raw, write_table
+from shoplens.streaming.current import CurrentTable
+from shoplens.streaming.order_state import STREAMED_TABLES, order_events, order_totals, read_stream
 
 
-def _batch_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def keep_current(stream: DataFrame, run_dir: str, key: str) -> DataFrame:
+    """Consume the available input of an aggregated stream; returns the latest row of every ``key``."""
+    table = CurrentTable(stream.sparkSession, f"{run_dir}/current", stream.schema, key)
+    stream.writeStream.outputMode("update").foreachBatch(table.update).option(
+        "checkpointLocation", f"{run_dir}/_progress"
+    ).trigger(availableNow=True).start().awaitTermination()
+    return table.read()
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "update") -> None:
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-
-
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("batch_id", T.IntegerType())]))
-
-
-def _latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    latest = F.max("batch_id").over(Window.partitionBy(*keys))
-    return df.withColumn("_latest", latest).where(F.col("batch_id") == F.col("_latest")).drop("_latest", "batch_id")
-
-
-def _typed_changes(changes: DataFrame) -> DataFrame:
-    return changes.select(
-        "sign", "n_rows", *typed_order_columns(), "items", "payment_value", "dominant_category"
-    )
-
-
-def _valid_contributions(changes: DataFrame) -> DataFrame:
-    typed = _typed_changes(changes)
-    return typed.where(F.col("order_purchase_timestamp").isNotNull() & F.col("payment_value").isNotNull())
-
-
-# Fact ----------------------------------------------------------------------------------
-
-_FACT_SCHEMA = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("customer_id", T.StringType()),
-    T.StructField("order_status", T.StringType()),
-    *[T.StructField(c, T.TimestampNTZType()) for c in (
-        "order_purchase_timestamp", "order_approved_at", "order_delivered_timestamp",
-        "order_estimated_delivery_date")],
-    T.StructField("items", T.LongType()), T.StructField("payment_value", T.DoubleType()),
-    T.StructField("dominant_category", T.StringType()),
-    *[T.StructField(c, T.StringType()) for c in GEO_COLUMNS],
-    T.StructField("delivery_lead_time_days", T.DoubleType()), T.StructField("delay_vs_estimated_days", T.DoubleType()),
-    T.StructField("on_time", T.BooleanType()),
-])
-
-
-def order_totals(events: DataFrame) -> DataFrame:
-    """Running per-order totals of the event stream, as a native streaming aggregate.
-
-    Order copies are identical rows, so ``max`` of a field over the order's
-    rows is that field.  The dominant label is the ``mode`` of the line
-    labels, the smallest label winning a tie, exactly as in the batch build.
-    """
-    kind = F.col("kind")
-    return events.groupBy("order_id").agg(
-        F.count_if(kind == "o").alias("n_rows"),
-        *[F.max(F.when(kind == "o", F.col(c))).alias(c) for c in ("customer_id", "order_status", *TEXT_TIMES)],
-        F.count_if(kind == "l").alias("line_rows"),
-        F.sum(F.when(kind == "l", F.col("item"))).alias("item_sum"),
-        F.count_if(kind == "p").alias("pay_rows"),
-        F.sum(F.when(kind == "p", F.col("amount"))).alias("pay_sum"),
-        F.mode(F.when(kind == "l", F.col("category")), deterministic=True).alias("dominant_category"),
-    )
-
-
-def fact_rows(totals: DataFrame, customers: DataFrame) -> DataFrame:
-    """The current fact rows (all copies) of the orders in a batch of ``order_totals``."""
+def order_rows(totals: DataFrame) -> DataFrame:
+    """Typed fact rows (all copies of an order) from running totals, without the customers' geography."""
     known = totals.where(F.col("n_rows") > 0)
     copies = known.select("*", F.explode(F.array_repeat(F.lit(1), F.col("n_rows").cast("int"))).alias("_copy"))
-    typed = copies.select(
+    return copies.select(
         *typed_order_columns(),
         F.when(F.col("line_rows") > 0, F.coalesce(F.col("item_sum"), F.lit(0))).cast("long").alias("items"),
         F.when(F.col("pay_rows") > 0, F.coalesce(F.col("pay_sum"), F.lit(0.0))).alias("payment_value"),
         "dominant_category",
     )
-    geo = customers.select("customer_id", *GEO_COLUMNS)
-    return with_delivery_metrics(typed.join(geo, "customer_id", "left")).select(*FACT_COLUMNS)
+
+
+def _current_orders(spark, data_dir, run_dir, tables, max_files_per_trigger) -> DataFrame:
+    events = order_events(spark, data_dir, tables, max_files_per_trigger)
+    return order_rows(keep_current(order_totals(events), run_dir, "order_id"))
 
 
 def streaming_fact_orders(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the order fact current as orders, lines and payments stream in.
 
-    Spark's streaming aggregation keeps running totals per order (state in
-    the checkpoint); each batch emits the orders it updated, whose fact rows
-    are upserted: the current table keeps, per order, the rows of its latest
-    batch.
+    The fact table is written to ``<run_dir>/fact_orders``, with the customers'
+    geography as it stands then.
     """
     run_dir = run_dir or run_folder(spark, "streaming_fact_orders")
-    customers = read_raw(spark, data_dir, "shop_customers")
-    totals = order_totals(order_events(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _batch_sink(f"{run_dir}/fact")(fact_rows(batch, customers), batch_id)
-
-    _run(totals, sink, f"{run_dir}/_progress")
-    return current_fact(spark, f"{run_dir}/fact")
-
-
-def current_fact(spark: SparkSession, path: str) -> DataFrame:
-    return _latest_per_key(_read_batches(spark, path, _FACT_SCHEMA), ["order_id"]).select(*FACT_COLUMNS)
-
-
-# Signed-delta views ------------------------------------------------------------------------
-
-def _delta_job(spark: SparkSession, data_dir: str, run_dir: str, tables, deltas, max_files_per_trigger) -> str:
-    # The views read the purchase time only; the other time texts stay NULL.
-    events = order_events(spark, data_dir, tables, max_files_per_trigger, times=("order_purchase_timestamp",))
-    changes = order_changes(events)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        _batch_sink(f"{run_dir}/deltas")(deltas(_valid_contributions(batch)), batch_id)
-
-    _run(changes, sink, f"{run_dir}/_progress")
-    return f"{run_dir}/deltas"
-
-
-def _month_deltas(c: DataFrame) -> DataFrame:
-    weight = F.col("sign") * F.col("n_rows")
-    cancel = F.coalesce(norm_status("order_status").isin(*CANCEL_STATUSES), F.lit(False)).cast("long")
-    return c.groupBy(month_start("order_purchase_timestamp").alias("month")).agg(
-        F.sum("sign").cast("long").alias("orders"),
-        F.sum(weight * F.col("payment_value")).alias("gmv"),
-        F.sum(weight * cancel).cast("long").alias("cancel_rows"),
-        F.sum(weight).cast("long").alias("rows"),
-    )
-
-
-_MONTH_DELTA_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("orders", T.LongType()),
-    T.StructField("gmv", T.DoubleType()), T.StructField("cancel_rows", T.LongType()),
-    T.StructField("rows", T.LongType()),
-])
+    orders = _current_orders(spark, data_dir, run_dir, STREAMED_TABLES, max_files_per_trigger)
+    geo = read_raw(spark, data_dir, "shop_customers").select("customer_id", *GEO_COLUMNS)
+    fact = with_delivery_metrics(orders.join(geo, "customer_id", "left")).select(*FACT_COLUMNS)
+    write_table(fact, f"{run_dir}/fact_orders")
+    return spark.read.parquet(f"{run_dir}/fact_orders")
 
 
 def streaming_monthly_kpis(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Monthly orders, revenue and cancellation share, exact under late rows."""
     run_dir = run_dir or run_folder(spark, "streaming_monthly_kpis")
-    path = _delta_job(spark, data_dir, run_dir, ("shop_orders", "order_payments"), _month_deltas,
-                      max_files_per_trigger)
-    return monthly_kpis_table(spark, path)
-
-
-def monthly_kpis_table(spark: SparkSession, path: str) -> DataFrame:
-    d = _read_batches(spark, path, _MONTH_DELTA_SCHEMA)
-    return d.groupBy("month").agg(
-        F.sum("orders").alias("orders"), F.sum("gmv").alias("gmv"),
-        F.sum("cancel_rows").alias("_cancel"), F.sum("rows").alias("_rows"),
-    ).where(F.col("orders") > 0).select(
-        "month", F.col("orders").cast("long").alias("orders"), "gmv",
-        (F.col("_cancel") / F.col("_rows")).alias("cancel_share"),
+    orders = _current_orders(spark, data_dir, run_dir, ("shop_orders", "order_payments"), max_files_per_trigger)
+    cancelled = F.coalesce(F.col("order_status").isin(*CANCEL_STATUSES), F.lit(False)).cast("double")
+    return valid_orders(orders).groupBy(month_start("order_purchase_timestamp").alias("month")).agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("payment_value").alias("gmv"),
+        F.avg(cancelled).alias("cancel_share"),
     )
 
 
-def _category_deltas(c: DataFrame) -> DataFrame:
-    return c.where(F.col("dominant_category").isNotNull()).groupBy("dominant_category").agg(
-        F.sum(F.col("sign") * F.col("n_rows") * F.col("payment_value")).alias("gmv"),
-        F.sum("sign").cast("long").alias("orders"),
-    )
-
-
-_CATEGORY_DELTA_SCHEMA = T.StructType([
-    T.StructField("dominant_category", T.StringType()), T.StructField("gmv", T.DoubleType()),
-    T.StructField("orders", T.LongType()),
-])
-
-
 def streaming_category_gmv(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Revenue and orders per dominant category; a late line can move an order's revenue."""
     run_dir = run_dir or run_folder(spark, "streaming_category_gmv")
-    path = _delta_job(spark, data_dir, run_dir, ("shop_orders", "order_lines", "order_payments"),
-                      _category_deltas, max_files_per_trigger)
-    return category_gmv_table(spark, path)
-
-
-def category_gmv_table(spark: SparkSession, path: str) -> DataFrame:
-    d = _read_batches(spark, path, _CATEGORY_DELTA_SCHEMA)
-    return d.groupBy("dominant_category").agg(F.sum("gmv").alias("gmv"), F.sum("orders").alias("orders")).where(
-        F.col("orders") > 0
-    ).select("dominant_category", "gmv", F.col("orders").cast("long").alias("orders"))
-
-
-def _customer_deltas(c: DataFrame) -> DataFrame:
-    # Orders without a customer stay as one row: their purchase times count for the snapshot.
-    return c.groupBy("customer_id").agg(
-        F.sum("sign").cast("long").alias("frequency_orders"),
-        F.sum(F.col("sign") * F.col("n_rows") * F.col("payment_value")).alias("monetary_value"),
-        F.max(F.when(F.col("sign") == 1, F.col("order_purchase_timestamp"))).alias("last_purchase"),
-    )
-
-
-_CUSTOMER_DELTA_SCHEMA = T.StructType([
-    T.StructField("customer_id", T.StringType()), T.StructField("frequency_orders", T.LongType()),
-    T.StructField("monetary_value", T.DoubleType()), T.StructField("last_purchase", T.TimestampNTZType()),
-])
+    orders = _current_orders(spark, data_dir, run_dir, STREAMED_TABLES, max_files_per_trigger)
+    return gmv_by_category(valid_orders(orders)).select("dominant_category", "gmv", "orders")
 
 
 def streaming_customer_rfm(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Customer recency, frequency and money, upserted per customer as data arrives.
+    """Customer recency, frequency and money as data arrives.
 
-    Frequency and money are sums of signed per-order contributions; the last
-    purchase only grows, because a valid order stays valid and keeps its
-    purchase time.  Recency is measured at read time from the latest purchase
-    of all valid orders, those without a customer included, plus one day.
+    Recency is measured from the latest purchase of all valid orders, those
+    without a customer included, plus one day.
     """
     run_dir = run_dir or run_folder(spark, "streaming_customer_rfm")
-    path = _delta_job(spark, data_dir, run_dir, ("shop_orders", "order_payments"), _customer_deltas,
-                      max_files_per_trigger)
-    return customer_rfm_table(spark, path)
-
-
-def customer_rfm_table(spark: SparkSession, path: str) -> DataFrame:
-    d = _read_batches(spark, path, _CUSTOMER_DELTA_SCHEMA)
-    per = d.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.sum("frequency_orders").alias("frequency_orders"), F.sum("monetary_value").alias("monetary_value"),
-        F.max("last_purchase").alias("last_purchase"),
-    ).where(F.col("frequency_orders") > 0)
-    snapshot = d.select(F.max("last_purchase") + F.expr("INTERVAL 1 DAY")).scalar()
-    return per.select(
-        "customer_id", F.col("frequency_orders").cast("long").alias("frequency_orders"), "monetary_value",
-        F.timestamp_diff("DAY", F.col("last_purchase"), snapshot).cast("int").alias("recency_days"),
-        "last_purchase",
+    orders = _current_orders(spark, data_dir, run_dir, ("shop_orders", "order_payments"), max_files_per_trigger)
+    return customer_rfm(valid_orders(orders)).select(
+        "customer_id", "frequency_orders", "monetary_value", "recency_days", "last_purchase"
     )
 
 
-# Late rate: a native streaming aggregation --------------------------------------------------
-
-_LATE_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("orders", T.LongType()),
-    T.StructField("late_orders", T.LongType()),
-])
-
-
 def streaming_late_rate(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Late-delivery rate per purchase month from the orders stream.
 
-    Rows are independent, so Spark's own stateful aggregation keeps one
-    count pair per month (the state is bounded by the calendar); each batch
-    writes the updated months and the current table keeps each month's
-    latest values.
+    Rows are independent, so the state is one pair of counts per month.
     """
     run_dir = run_dir or run_folder(spark, "streaming_late_rate")
     orders = read_stream(spark, data_dir, "shop_orders", max_files_per_trigger).select(*typed_order_columns())
@@ -292,13 +122,6 @@ def streaming_late_rate(spark: SparkSession, data_dir: str, run_dir: str | None
     counts = delivered_orders(orders).groupBy(month_start("order_purchase_timestamp").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum(late).alias("late_orders")
     )
-    _run(counts, _batch_sink(f"{run_dir}/months"), f"{run_dir}/_progress")
-    return late_rate_table(spark, f"{run_dir}/months")
-
-
-def late_rate_table(spark: SparkSession, path: str) -> DataFrame:
-    d = _latest_per_key(_read_batches(spark, path, _LATE_SCHEMA), ["month"])
-    return d.select(
-        "month", F.col("orders").cast("long").alias("orders"), F.col("late_orders").cast("long").alias("late_orders"),
-        (F.col("late_orders") / F.col("orders")).alias("late_rate"),
+    return keep_current(counts, run_dir, "month").select(
+        "month", "orders", "late_orders", (F.col("late_orders") / F.col("orders")).alias("late_rate")
     )

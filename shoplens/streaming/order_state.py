@@ -1,33 +1,17 @@
-"""Per-order state over streaming raw tables.
-
-The raw orders, lines and payments arrive as file streams, in any order and
-however late.  They are turned into one stream of order events (parsing and
-the catalogue lookup run on the JVM, the catalogue and customers being static
-tables), grouped by ``order_id`` and folded into one small state row per
-order by ``applyInPandasWithState``: order copies seen, the order's raw
-fields, line and item counts, payment rows and total, and line counts per
-catalogue label.
-
-For every order touched by a micro-batch the operator emits the order's
-previous fact contribution with sign -1 (if it had one) and its new one with
-sign +1.  Sinks either upsert the +1 rows by order (the fact) or add up the
-signed contributions by key (monthly, category and customer views), which
-makes every view exact however late a row arrives.  Spark checkpoints the
-state and the source progress, so a restarted query resumes where it
-stopped.
+"""The raw tables as one stream of order events, and running totals per order.
+
+Raw orders, lines and payments arrive as file streams, in any order and
+however late.  Parsing and the catalogue lookup make them events of one shape,
+and Spark's streaming aggregation keeps each order's totals in its state, so
+whatever arrives for an order updates its one row.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions.cleaning import parse_amount
 from shoplens.operators.prepare import category_catalog_map, lines_with_category
@@ -36,40 +20,6 @@ from shoplens.sources.raw import RAW_SCHEMAS, read_raw
 TEXT_TIMES = (
     "order_purchase_timestamp", "order_approved_at", "order_delivered_timestamp", "order_estimated_delivery_date",
 )
-EVENT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_status", T.StringType()),
-    *[T.StructField(c, T.StringType()) for c in TEXT_TIMES],
-    T.StructField("item", T.IntegerType()),
-    T.StructField("category", T.StringType()),
-    T.StructField("amount", T.DoubleType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_status", T.StringType()),
-    *[T.StructField(c, T.StringType()) for c in TEXT_TIMES],
-    T.StructField("line_rows", T.LongType()),
-    T.StructField("items", T.LongType()),
-    T.StructField("pay_rows", T.LongType()),
-    T.StructField("pay_sum", T.DoubleType()),
-    T.StructField("categories", T.StringType()),
-])
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("n_rows", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("order_status", T.StringType()),
-    *[T.StructField(c, T.StringType()) for c in TEXT_TIMES],
-    T.StructField("items", T.LongType()),
-    T.StructField("payment_value", T.DoubleType()),
-    T.StructField("dominant_category", T.StringType()),
-])
-CHANGE_COLUMNS = [f.name for f in CHANGE_SCHEMA.fields]
-
 STREAMED_TABLES = ("shop_orders", "order_lines", "order_payments")
 
 
@@ -129,83 +79,20 @@ def order_events(
     return events
 
 
-def make_order_folder():
-    """Build the per-order state function.
+def order_totals(events: DataFrame) -> DataFrame:
+    """Running per-order totals of the event stream, as a native streaming aggregate.
 
-    Everything it uses is defined inside, so Spark ships it to the Python
-    workers by value and they need nothing but pandas installed.
+    Order copies are identical rows, so ``max`` of a field over the order's
+    rows is that field.  The dominant label is the ``mode`` of the line
+    labels, the smallest label winning a tie, exactly as in the batch build.
     """
-    state_names = [f.name for f in STATE_SCHEMA.fields]
-    times = list(TEXT_TIMES)
-    columns = list(CHANGE_COLUMNS)
-    event_names = [f.name for f in EVENT_SCHEMA.fields]
-    kind_at, item_at = event_names.index("kind"), event_names.index("item")
-    category_at, amount_at = event_names.index("category"), event_names.index("amount")
-    order_fields = [(c, event_names.index(c)) for c in ("customer_id", "order_status", *times)]
-
-    def dominant(categories: dict):
-        if not categories:
-            return None
-        return min(categories.items(), key=lambda kv: (-kv[1], kv[0]))[0]
-
-    def change(sign: int, order_id: str, s: dict) -> tuple:
-        return (
-            sign, order_id, s["n_rows"], s["customer_id"], s["order_status"], *[s[c] for c in times],
-            s["items"] if s["line_rows"] > 0 else None,
-            s["pay_sum"] if s["pay_rows"] > 0 else None,
-            dominant(s["categories"]),
-        )
-
-    def none_if_nan(v):
-        return None if v is None or (isinstance(v, float) and v != v) else v
-
-    def advance_order(key, batches, state):
-        """Fold one order's new events into its state; emit its old and new contribution."""
-        (order_id,) = key
-        if state.exists:
-            s = dict(zip(state_names, state.get))
-            s["categories"] = json.loads(s["categories"] or "{}")
-        else:
-            s = {"n_rows": 0, "customer_id": None, "order_status": None, **{c: None for c in times},
-                 "line_rows": 0, "items": 0, "pay_rows": 0, "pay_sum": 0.0, "categories": {}}
-        old = change(-1, order_id, s) if s["n_rows"] > 0 else None
-        for pdf in batches:
-            # Order groups are a handful of rows: plain lists beat pandas
-            # column operations by an order of magnitude here.
-            for row in pdf.values.tolist():
-                kind = row[kind_at]
-                if kind == "o":
-                    if s["n_rows"] == 0:
-                        for c, at in order_fields:
-                            s[c] = none_if_nan(row[at])
-                    s["n_rows"] += 1
-                elif kind == "l":
-                    s["line_rows"] += 1
-                    item = row[item_at]
-                    if item is not None and item == item:
-                        s["items"] += int(item)
-                    label = row[category_at]
-                    if label is not None and label == label:
-                        s["categories"][label] = s["categories"].get(label, 0) + 1
-                elif kind == "p":
-                    s["pay_rows"] += 1
-                    amount = row[amount_at]
-                    if amount is not None and amount == amount:
-                        s["pay_sum"] += float(amount)
-        state.update(tuple(
-            json.dumps(s["categories"], sort_keys=True) if name == "categories" else s[name]
-            for name in state_names
-        ))
-        new = change(1, order_id, s) if s["n_rows"] > 0 else None
-        out = [r for r in (old, new) if r is not None]
-        if out:
-            yield pd.DataFrame(np.array(out, dtype=object), columns=columns)
-
-    return advance_order
-
-
-def order_changes(events: DataFrame) -> DataFrame:
-    """Signed per-order contributions, updated as events arrive (no state timeout)."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        make_order_folder(), CHANGE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    kind = F.col("kind")
+    return events.groupBy("order_id").agg(
+        F.count_if(kind == "o").alias("n_rows"),
+        *[F.max(F.when(kind == "o", F.col(c))).alias(c) for c in ("customer_id", "order_status", *TEXT_TIMES)],
+        F.count_if(kind == "l").alias("line_rows"),
+        F.sum(F.when(kind == "l", F.col("item"))).alias("item_sum"),
+        F.count_if(kind == "p").alias("pay_rows"),
+        F.sum(F.when(kind == "p", F.col("amount"))).alias("pay_sum"),
+        F.mode(F.when(kind == "l", F.col("category")), deterministic=True).alias("dominant_category"),
     )

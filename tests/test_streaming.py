@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, data_dir
 from shoplens.plans import tables
-from shoplens.streaming import jobs
+from shoplens.streaming import current, jobs
 
 STREAMED = ("shop_orders", "order_lines", "order_payments")
 STATIC = ("catalog_products", "shop_customers")
@@ -38,7 +38,8 @@ def _land(spark, src: str, dst: str, parts: range, chunks: int = 3) -> None:
     ("streaming_category_gmv", "gmv_by_category"),
     ("streaming_customer_rfm", "customer_rfm"),
 ])
-def test_resume_after_stop_equals_batch(spark, job, batch):
+def test_resume_after_stop_equals_batch(spark, monkeypatch, job, batch):
+    monkeypatch.setattr(current, "MERGE_EVERY", 2)
     src = data_dir("odd")
     landing = tempfile.mkdtemp(prefix="landing-")
     run_dir = tempfile.mkdtemp(prefix="stream-run-")
@@ -86,6 +87,16 @@ def test_recency_counts_a_latest_order_without_customer(spark):
     assert_same_rows(got, [tuple(r) for r in want.select(*got.columns).collect()])
 
 
-def test_reading_a_stream_without_output_twice(spark, tmp_path):
-    for _ in range(2):
-        assert jobs.current_fact(spark, str(tmp_path / "none")).count() == 0
+def test_latest_rows_survive_merges_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(current, "MERGE_EVERY", 3)
+    schema = "k string, v long"
+    table = current.CurrentTable(spark, str(tmp_path), spark.createDataFrame([], schema).schema, "k")
+    assert table.read().count() == 0
+    want = {}
+    for number in range(11):
+        rows = {f"k{(number * i) % 7}": 100 * number + i for i in range(number % 4)}  # every fourth batch is empty
+        for _ in range(1 + number % 2):  # every other batch is repeated, as after a failure
+            table.update(spark.createDataFrame(list(rows.items()), schema), number)
+        want |= rows
+        assert dict(map(tuple, table.read().collect())) == want
+    assert len(os.listdir(tmp_path)) == 3 and len([f for f in os.listdir(tmp_path / "updates") if f.startswith("slot")]) == 3
