@@ -157,20 +157,21 @@ def open_orders(fact: DataFrame) -> DataFrame:
     ).select("order_id", "order_estimated_delivery_date", *purchase_features()).dropDuplicates(["order_id"])
 
 
-def open_orders_late_risk(fact: DataFrame, n_splits: int = N_SPLITS) -> DataFrame:
+def open_orders_late_risk(fact: DataFrame, threshold: float | None = None, n_splits: int = N_SPLITS) -> DataFrame:
     """Probability of late delivery of every order under way, and whether it calls for action.
 
     The model learns from all delivered orders; ``at_risk`` compares its
-    probability with the threshold that served best in the time folds.  Open
-    orders have no part in either.
+    probability with ``threshold``, by default the one that serves best in the
+    time folds.  Open orders have no part in either.
     """
     require_columns(fact, RISK_COLUMNS, "fact_orders")
     folded = folded_features(fact, n_splits)
-    tests = _test_folds(folded)
+    tests = _test_folds(folded) if threshold is None else []
     models = fit_late_models(folded, [*tests, n_splits + 1], NUMERIC_FEATURES, CATEGORICAL_FEATURES)
     whole = models.pop(n_splits + 1)
-    best = best_threshold(scored_rows(_scored_folds(folded, models))).first()
-    threshold = best["threshold"] if best else DEFAULT_THRESHOLD
+    if threshold is None:
+        best = best_threshold(scored_rows(_scored_folds(folded, models))).first()
+        threshold = best["threshold"] if best else DEFAULT_THRESHOLD
     scored = open_orders(fact).select("order_id", "order_estimated_delivery_date", whole.probability().alias("prob_late"))
     return scored.withColumn("at_risk", F.col("prob_late") >= F.lit(threshold))
 

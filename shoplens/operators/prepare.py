@@ -205,29 +205,20 @@ def valid_orders(fact: DataFrame, require_payment: bool = True) -> DataFrame:
     return out
 
 
-def orders_quarantine(fact: DataFrame, raw_orders: DataFrame) -> DataFrame:
-    """Fact rows that cannot be analysed, with the raw purchase text and why.
+def orders_quarantine(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Order rows that cannot be analysed, with the raw purchase text and why.
 
-    A row without a parsed purchase time is ``no_purchase_time``; otherwise a
-    row without a payment total is ``no_payment``.  Fact rows and raw order
-    rows correspond one to one, so the raw text is attached row by row by
-    pairing the n-th copy of each order id on both sides.
+    A row without a readable purchase time is ``no_purchase_time``; otherwise
+    a row whose order has no payment is ``no_payment``.  Raw rows are judged
+    as they are, copies included, so the text needs no second look-up.
     """
-    bad = fact.where(F.col("order_purchase_timestamp").isNull() | F.col("payment_value").isNull())
-    flagged = bad.select(
-        "order_id", "customer_id",
-        F.when(F.col("order_purchase_timestamp").isNull(), F.lit("no_purchase_time"))
-        .otherwise(F.lit("no_payment")).alias("reason"),
-    )
-    # Raw text of the quarantined orders only: a semi join keeps it small.
-    raw_text = raw_orders.select(
-        "order_id", F.col("order_purchase_timestamp").alias("raw_purchase_timestamp")
-    ).join(flagged.select("order_id").distinct(), on="order_id", how="left_semi")
-    # Copies of one order id are identical rows, so any raw copy's text is the right one.
-    one_text = raw_text.groupBy("order_id").agg(F.first("raw_purchase_timestamp").alias("raw_purchase_timestamp"))
-    return flagged.join(one_text, on="order_id", how="left").select(
-        "order_id", "customer_id", "raw_purchase_timestamp", "reason"
+    paid = payments.select("order_id", F.lit(True).alias("_paid")).distinct()
+    reason = F.when(parse_timestamp("order_purchase_timestamp").isNull(), F.lit("no_purchase_time")).when(
+        F.col("_paid").isNull(), F.lit("no_payment")
     )
+    return orders.join(paid, "order_id", "left").select(
+        "order_id", "customer_id", F.col("order_purchase_timestamp").alias("raw_purchase_timestamp"), reason.alias("reason")
+    ).where(F.col("reason").isNotNull())
 
 
 def dataset_summary(processed: DataFrame, fact: DataFrame, cancel_status: str = BUILD_CANCEL_STATUS) -> DataFrame:

@@ -13,9 +13,11 @@ Order of work:
    mining, each computed from the written fact (or from an earlier written
    output, e.g. the out-of-fold predictions feed all delay metrics).
 
-Every table goes to ``<out_dir>/<name>``.  A table whose folder already holds
-Spark's ``_SUCCESS`` marker is kept, so a stopped refresh started again with
-the same ``out_dir`` resumes at the first missing table.
+Every table goes to ``<out_dir>/<name>``, and a mark of the raw files it was
+built from to ``<out_dir>/built_from/<name>``.  A finished table with the mark
+of the present files is kept, so a stopped refresh started again with the same
+``out_dir`` resumes at the first missing table, while a newer export in the same
+folder is never answered with old tables.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.cleaning import month_start
 from shoplens.operators import delay, exploration as ex, forecast as fc, mining, prepare, quality, segmentation as seg
 from shoplens.session import run_folder
-from shoplens.sources.raw import read_raw_tables, require_columns, write_table
+from shoplens.sources.raw import RAW_TABLES, read_raw_tables, require_columns, table_path, write_table
 
 EXPLORATION_COLUMNS = ("order_id", "customer_id", "order_purchase_timestamp", "order_status", "payment_value")
 FORECAST_COLUMNS = ("order_id", "order_purchase_timestamp", "dominant_category")
@@ -48,14 +50,22 @@ class Refresh:
         self.data_dir = data_dir
         self.out_dir = out_dir.rstrip("/")
         self.log: list[tuple[str, str, str]] = []
+        self.mark = self._input_mark()
+
+    def _input_mark(self) -> str:
+        """A digest of the raw files' paths, sizes and times; their contents are not read."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+            [table_path(self.data_dir, name) for name in RAW_TABLES]
+        )
+        total = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+        return str(files.agg(F.struct(F.count(F.lit(1)), total).cast("string")).first()[0])
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
     def done(self, name: str) -> bool:
         try:
-            self.spark.read.text(f"{self.path(name)}/_SUCCESS")
-            return True
+            return self.spark.read.text(self.path(f"built_from/{name}")).first()[0] == self.mark
         except AnalysisException:
             return False
 
@@ -64,6 +74,9 @@ class Refresh:
             self.log.append((name, self.path(name), "kept"))
             return
         write_table(build(), self.path(name), partition_by=partition_by)
+        # Written last, so a table without its mark is incomplete.
+        mark = self.spark.range(1).select(F.lit(self.mark).alias("value"))
+        mark.coalesce(1).write.mode("overwrite").text(self.path(f"built_from/{name}"))
         self.log.append((name, self.path(name), "written"))
 
     def table(self, name: str) -> DataFrame:
@@ -89,11 +102,13 @@ def _build(r: Refresh, raw) -> None:
     r.publish("catalog_products_mapped", lambda: prepare.category_catalog_map(raw.products))
     r.publish(
         "fact_orders",
-        lambda: prepare.build_fact_orders(raw).withColumn("purchase_month", month_start("order_purchase_timestamp")),
+        # Rebalancing gathers small months into few files and splits large ones.
+        lambda: prepare.build_fact_orders(raw).withColumn(
+            "purchase_month", month_start("order_purchase_timestamp")).hint("rebalance", F.col("purchase_month")),
         partition_by=["purchase_month"],
     )
     r.publish("orders_valid", lambda: prepare.valid_orders(r.fact(), require_payment=True))
-    r.publish("orders_quarantine", lambda: prepare.orders_quarantine(r.fact(), raw.orders))
+    r.publish("orders_quarantine", lambda: prepare.orders_quarantine(raw.orders, raw.payments))
     r.publish("dataset_summary", lambda: prepare.dataset_summary(r.table("processed_orders"), r.fact()))
 
 
@@ -137,11 +152,12 @@ def _delay(r: Refresh) -> None:
     def scored() -> DataFrame:
         return delay.scored_rows(oof())
 
-    r.publish("open_orders_late_risk", lambda: delay.open_orders_late_risk(r.fact(delay.RISK_COLUMNS)))
     r.publish("delay_model_vs_baseline", lambda: delay.delay_model_vs_baseline(oof()))
     r.publish("late_delivery_cv", lambda: delay.late_delivery_cv(oof()))
     r.publish("delay_fold_metrics", lambda: delay.delay_fold_metrics(oof()))
     r.publish("delay_best_threshold", lambda: delay.best_threshold(scored()))
+    r.publish("open_orders_late_risk", lambda: delay.open_orders_late_risk(
+        r.fact(delay.RISK_COLUMNS), r.table("delay_best_threshold").first()["threshold"]))
     r.publish("delay_confusion_matrix", lambda: delay.confusion_matrix(
         scored(), r.table("delay_best_threshold").first()["threshold"]))
     r.publish("delay_roc_curve", lambda: delay.roc_curve(scored()))

@@ -73,8 +73,7 @@ def order_delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that cannot be analysed (no purchase time or no payment), with the reason."""
     raw = _raw(spark, data_dir)
-    fact = prepare.build_fact_orders(raw, columns=(*BASE, "payment_value"))
-    return prepare.orders_quarantine(fact, raw.orders)
+    return prepare.orders_quarantine(raw.orders, raw.payments)
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,9 +93,8 @@ def test_cohort_fixture(raw):
 
 
 def test_quarantine_reasons(raw):
-    fact = prepare.build_fact_orders(raw)
     got = {r["order_id"]: (r["reason"], r["raw_purchase_timestamp"]) for r in
-           prepare.orders_quarantine(fact, raw.orders).collect()}
+           prepare.orders_quarantine(raw.orders, raw.payments).collect()}
     assert got == {"o5": ("no_purchase_time", "not-a-date"), "o7": ("no_payment", "2024-04-03 00:00:00")}
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 
 import numpy as np
@@ -11,7 +12,8 @@ from table_checks import data_dir, duck_for
 from shoplens.operators import segmentation
 from shoplens.operators.sql import reference_sql
 from shoplens.plans import tables
-from shoplens.plans.refresh import analytics_refresh
+from shoplens.plans.refresh import Refresh, analytics_refresh
+from shoplens.sources.raw import RAW_TABLES
 
 
 @pytest.fixture(scope="module")
@@ -96,3 +98,18 @@ def test_refresh_resumes_without_rewriting(spark):
              analytics_refresh(spark, data_dir("sf0.001"), out).collect()}
     assert all(s == "kept" for s, _ in again.values())
     assert {k: v[1] for k, v in again.items()} == {k: v[1] for k, v in first.items()}
+
+
+def test_refresh_rebuilds_after_a_new_export(spark, tmp_path):
+    """A finished table is kept only while the raw files stay the same."""
+    for name in RAW_TABLES:
+        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+    run = lambda: Refresh(spark, str(tmp_path), f"{tmp_path}/out")
+    table = spark.range(3)
+    run().publish("numbers", lambda: table)
+    run().publish("numbers", lambda: table.limit(1))
+    assert run().done("numbers") and run().table("numbers").count() == 3
+    shutil.copy(f"{data_dir('odd')}/order_lines.parquet", tmp_path)
+    assert not run().done("numbers")
+    run().publish("numbers", lambda: table.limit(1))
+    assert run().table("numbers").count() == 1
