@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 
 MAX_KNOWN = 350_000  # words remembered before starting afresh
+LONGEST = 64  # characters of a remembered word; text without spaces has longer ones, which rarely come again
 # Letters up to U+024F, then ASCII signs: words that no normalisation or split pattern cuts otherwise.
 LATIN = re.compile(r"([A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]*)([!-/:-@\[-`{-~]*)")
 
@@ -40,13 +41,18 @@ def read_vocabulary(path: str) -> str:
 
 
 class Known(dict):
-    """Results by argument, such as the ids of a word; each is worked out when first looked up."""
+    """Results by argument, such as the ids of a word; each is worked out when first looked up.
+
+    Results of long words are not kept, so memory is bounded by the number of words.
+    """
 
     def __init__(self, find: Callable):
         self.find = find
 
     def __missing__(self, key):
-        self[key] = found = self.find(key)
+        found = self.find(key)
+        if len(key) <= LONGEST:
+            self[key] = found
         return found
 
 
@@ -63,7 +69,7 @@ class Encoder:
         self.special = [token["content"].lower() for token in spec["added_tokens"]]
         self.end = b"" if end_id is None else end_id.to_bytes(4, "little")
         self.known = Known(self._word_ids)
-        self.parts: dict[str, bytes] = {}
+        self.parts = Known(self._part_ids)
         self.letters = byte_letters()
 
     def _word_ids(self, word: str) -> bytes:
@@ -72,14 +78,10 @@ class Encoder:
         latin = LATIN.fullmatch(word) and LATIN.fullmatch(word.lower())
         if not latin:
             return next(self._ids([word]))
-        out = b""
-        for part in latin.groups():
-            ids = self.parts.get(part) if part else b""
-            if ids is None:
-                found = self.tokenizer.model.tokenize(part.translate(self.letters))
-                ids = self.parts[part] = array("I", [t.id for t in found]).tobytes()
-            out += ids
-        return out
+        return b"".join(self.parts[part] for part in latin.groups() if part)
+
+    def _part_ids(self, part: str) -> bytes:
+        return array("I", [t.id for t in self.tokenizer.model.tokenize(part.translate(self.letters))]).tobytes()
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for done in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
