@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.tokens import Encoder, in_batches, kept, read_vocabulary
 from shoplens.session import run_folder
 
+KNOWN_WORDS = 150_000  # kept by each worker while the sorts that follow need the memory
 SALTS = 256  # parts in which the pieces of one size are ranked
 
 
@@ -41,7 +42,7 @@ def token_pieces(
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id))
+        encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id, KNOWN_WORDS))
         for batch in batches:
             ids = encoder.encode(text.as_py() for text in batch.column(1))
             rows = (

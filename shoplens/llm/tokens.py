@@ -59,7 +59,7 @@ class Known(dict):
 class Encoder:
     """Little-endian unsigned 32-bit ids of texts; ``end_id`` closes each one."""
 
-    def __init__(self, vocabulary: str, end_id: int | None = None):
+    def __init__(self, vocabulary: str, end_id: int | None = None, max_known: int = MAX_KNOWN):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         from tokenizers import Tokenizer
 
@@ -69,6 +69,7 @@ class Encoder:
         self.special = [token["content"].lower() for token in spec["added_tokens"]]
         self.end = b"" if end_id is None else end_id.to_bytes(4, "little")
         self.known = Known(self._word_ids)
+        self.max_known = max_known
         self.parts = Known(self._part_ids)
         self.letters = byte_letters()
 
@@ -101,7 +102,7 @@ class Encoder:
                 yield from (ids + self.end for ids in self._ids(group))
                 continue
             words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in map(self._lower, group)]
-            if len(self.known) > MAX_KNOWN:
+            if len(self.known) > self.max_known:
                 self.known.clear()
                 self.parts.clear()
             for own in words:
