@@ -193,7 +193,7 @@ def group_percentiles(
     ).select(*g, "p", (F.col("_low") + (F.col("_high") - F.col("_low")) * (part - F.floor(part))).alias("value"))
 
 
-MARKS = 1000  # quantiles that narrow the search for a median
+MARKS = 200  # quantiles that narrow the search for a median
 FEW = 5000  # values that are sorted in one place
 
 
@@ -202,14 +202,15 @@ def medians(df: DataFrame, columns: Mapping[Hashable, Column]) -> dict[Hashable,
 
     Each pass counts the values at the ends of a range and between them, and
     takes approximate quantiles of the latter.  The counts tell whether the
-    middle value is one of the ends; if not, the quantiles give a range a few
-    hundred times smaller for the next pass.  Few remaining values are
+    middle value is one of the ends; if not, the quantiles give a range some
+    fifty times smaller for the next pass.  Few remaining values are
     collected and sorted.  NULL and NaN are left out; the median of no values
     is None.
     """
     values = {name: F.nanvl(c.cast("double"), F.lit(None).cast("double")) for name, c in columns.items()}
     # For an even number of values the median lies between two of them.
     ranges = {(name, side): (-math.inf, math.inf, False) for name in values for side in (1, 0)}
+    marks = F.array(*[F.lit(j / MARKS) for j in range(MARKS + 1)])
     ranks: dict[tuple, int] = {}
     found: dict[tuple, float | None] = {}
     while ranges:
@@ -218,7 +219,7 @@ def medians(df: DataFrame, columns: Mapping[Hashable, Column]) -> dict[Hashable,
         for i, (_, name, low, high, few) in enumerate(asked):
             v = values[name]
             inside = F.when((v > low) & (v < high), v)
-            quantiles = F.percentile_approx(inside, [j / MARKS for j in range(MARKS + 1)], SKETCH_ACCURACY)
+            quantiles = F.percentile_approx(inside, marks, SKETCH_ACCURACY)
             aggs.append(F.struct(
                 F.count_if(v < low).alias("before"), F.count_if(v == low).alias("at_low"), F.count(inside).alias("n"),
                 F.count_if(v == high).alias("at_high"), F.min(inside).alias("min"), F.max(inside).alias("max"),
