@@ -16,7 +16,7 @@ from shoplens.operators import exploration as ex
 from shoplens.operators import mining, perturb, prepare, quality, repurchase
 from shoplens.operators import forecast as fc
 from shoplens.operators import segmentation as seg
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 from shoplens.sources.raw import read_raw_tables, write_table
 
 BASE = ("order_id", "customer_id", "order_status", "order_purchase_timestamp")
@@ -475,7 +475,7 @@ def simulation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     session's shared folder.
     """
     raw = _raw(spark, data_dir)
-    folder = run_folder(spark, "simulation")
+    folder = scratch_folder(spark, "simulation")
     orders = perturb.simulate_cancellations(perturb.simulate_repeat_customers(prepare.processed_orders(raw.orders)))
     write_table(orders, f"{folder}/orders")
     write_table(prepare.build_fact_orders(raw, processed=spark.read.parquet(f"{folder}/orders")), f"{folder}/fact_orders")

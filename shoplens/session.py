@@ -71,3 +71,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for tables that a job writes only to read them again.
+
+    Results are read from it lazily, so it stays until the application ends and is
+    deleted then.
+    """
+    sc = spark.sparkContext
+    parent = sc._jvm.org.apache.hadoop.fs.Path(run_folder(spark, name))
+    store = parent.getFileSystem(sc._jsc.hadoopConfiguration())
+    store.mkdirs(parent)
+    store.deleteOnExit(parent)
+    return f"{parent.toString()}/data"
