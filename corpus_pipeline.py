@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import decontaminate, jobs, packing, quality, simhash
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 KEEP_FROM = 0.3  # quality score of the weakest document that stays
 
@@ -69,7 +69,7 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents of one folder."""
     docs = jobs.read(spark, data_dir, "documents")
     for _, stage in STAGES:
-        path = run_folder(spark, "pipeline")
+        path = scratch_folder(spark, "pipeline")
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
