@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tokens import Encoder, in_batches, kept, read_vocabulary
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 KNOWN_WORDS = 150_000  # kept by each worker while the sorts that follow need the memory
-SALTS = 256  # parts in which the pieces of one size are ranked
+BLOCK_BITS = 14  # pieces of one size are ranked in blocks of this many bits of their row number
 
 
 def token_pieces(
@@ -146,25 +146,25 @@ def pack(pieces: DataFrame, capacity: int = 4096, length_col: str = "length") ->
     written once to the session's shared folder, because it is read twice.
     """
     spark = pieces.sparkSession
-    shared = run_folder(spark, "pieces")
-    salt = F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int")
-    pieces.withColumn("_salt", salt).write.parquet(shared)
-    rows = spark.read.parquet(shared)
+    shared = scratch_folder(spark, "pieces")
+    # Written with the rows, so that a repeated task finds the same numbers.
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(shared)
+    rows = spark.read.parquet(shared).withColumn("_block", F.shiftright("_row", BLOCK_BITS))
     fits = F.col(length_col).between(1, capacity)
-    parts = rows.where(fits).groupBy(F.col(length_col).cast("int").alias("_size"), "_salt").agg(F.count(F.lit(1)).alias("_n"))
+    parts = rows.where(fits).groupBy(F.col(length_col).cast("int").alias("_size"), "_block").agg(F.count(F.lit(1)).alias("_n"))
     counts = parts.groupBy("_size").agg(F.sum("_n")).collect()  # at most ``capacity`` rows
     runs = plan_runs(dict(map(tuple, counts)), capacity)
     # A run is needed per size and kind of gap: bounded by the capacity, whatever the data.
     plan = spark.createDataFrame(
         runs, "_size int, _first long, _pieces long, _sequence long, _each long, _at long"
     )
-    before = Window.partitionBy("_size").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("_size", "_salt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("_size", "_salt").orderBy(*[c for c, t in rows.dtypes if c != "_salt" and not t.startswith("map")])
+    before = Window.partitionBy("_size").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_size", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_size", "_block").orderBy("_row")
     ranked = (
         rows.withColumn("_size", F.when(fits, F.col(length_col)).cast("int"))
         .withColumn("_rank", F.row_number().over(within) - 1)
-        .join(parts, ["_size", "_salt"], "left")
+        .join(parts, ["_size", "_block"], "left")
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
     )
     run = (
