@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     decontaminate, fingerprints, licenses, packing, quality, search, secret_scan, sharding, simhash, token_counts, token_files, warc,
 )
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 END_ID = 1
 
@@ -40,7 +40,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all pages as WARC archives, read them back and describe each record."""
-    folder = run_folder(spark, "archives")
+    folder = scratch_folder(spark, "archives")
     warc.write_archives(read(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder)
     number = lambda c: F.nullif(F.regexp_extract(c, r"<urn:page:(-?\d*)>", 1), F.lit("")).cast("long")
@@ -66,7 +66,7 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as Huffman-coded token files and read them back."""
-    folder = run_folder(spark, "token-files")
+    folder = scratch_folder(spark, "token-files")
     token_files.write_token_files(read(spark, data_dir, "documents"), folder, vocabulary_file("word_bpe_49k.json"), END_ID)
     rows = token_files.read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return token_files.with_starts(rows, folder).select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
@@ -120,7 +120,7 @@ def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: numbers by kind, their places, and a digest of those of the basic kinds."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
-    found = secret_scan.scan_secrets(docs, run_folder(spark, "secret-ledger"))
+    found = secret_scan.scan_secrets(docs, scratch_folder(spark, "secret-ledger"))
     basic = F.array(F.lit("assign"), F.lit("access"), F.lit("hex"))
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")

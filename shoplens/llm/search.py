@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 TOP = 10
 SHARD_BYTES = 32_000_000  # text of one shard; a longer document has a shard of its own
@@ -205,7 +205,7 @@ def search_block(
     spark = docs.sparkSession
     rows = queries.select(F.col(query_id), F.col(query_text).cast("string")).collect()
     asked = [Counter(split_terms(row[1])) for row in rows]
-    path = run_folder(spark, "search-shards")
+    path = scratch_folder(spark, "search-shards")
     build_shards(docs, set().union(*asked), id_col, text_col).write.parquet(path)
     shards = spark.read.parquet(path)
     sizes = shards.agg(F.sum(F.size("ids")), F.sum("total")).first()

@@ -10,7 +10,9 @@ sent to all anchors that near, and fingerprints are compared per anchor.
 
 An anchor with very many fingerprints is divided by the anchors of the other half,
 with the full threshold, which keeps every link.  Equal fingerprints are one from
-the start, and an anchor reports a star of links per cluster, not all its pairs.
+the start, so a divided group is bounded whatever the data: at the usual threshold
+of 4, under 3 million values of 8 bytes lie that near to two anchors.  An anchor
+reports a star of links per cluster, not all its pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.tokens import chunks
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 CROWDED = 4096  # fingerprints at one anchor beyond which it is divided
 
@@ -149,7 +151,7 @@ def links(distinct: DataFrame, bits: int = 4, crowded: int = CROWDED) -> DataFra
 
     anchored = distinct.select("fingerprint").mapInArrow(spread, "anchor long, fingerprint long")
     sizes = anchored.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = run_folder(distinct.sparkSession, "anchors")
+    shared = scratch_folder(distinct.sparkSession, "anchors")
     sizes.write.parquet(shared)
     sizes = distinct.sparkSession.read.parquet(shared)
     few = anchored.join(sizes.where(F.col("n") <= crowded), "anchor", "left_semi").groupBy("anchor")
@@ -170,7 +172,7 @@ def components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
 
     def kept(df: DataFrame) -> tuple[DataFrame, tuple]:
-        path = run_folder(spark, "links")
+        path = scratch_folder(spark, "links")
         df.write.parquet(path)
         df = spark.read.parquet(path)
         return df, tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -204,7 +206,7 @@ def near_duplicates(
     input columns are left out.
     """
     spark = docs.sparkSession
-    shared = run_folder(spark, "fingerprints")
+    shared = scratch_folder(spark, "fingerprints")
     fingerprints(docs, id_col, text_col, words).select(F.col(id_col).alias("id"), "fingerprint").write.parquet(shared)
     rows = spark.read.parquet(shared)
     first = rows.groupBy("fingerprint").agg(F.min("id").alias("first"))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 MIN_LETTERS = 7
 MIN_COUNT = 2
@@ -139,7 +139,7 @@ def near_words(words: DataFrame) -> DataFrame:
                     [pa.array(codes[up].view(np.int64)), pa.array(near[up].view(np.int64))], ["code", "near_code"]
                 )
 
-    path = run_folder(words.sparkSession, "reduced-words")
+    path = scratch_folder(words.sparkSession, "reduced-words")
     words.select("word", "n").mapInArrow(reduce, "word string, n long, code long").write.parquet(path)
     reduced = words.sparkSession.read.parquet(path)
     around = reduced.groupBy("code").agg(F.min("word").alias("word")).select("word").mapInArrow(surround, "code long, near_code long")
@@ -181,7 +181,7 @@ def spelling_variants(
     if ratio < 2:
         raise ValueError("ratio must be 2 or more, or forms could lead back to their word")
     spark = docs.sparkSession
-    path = run_folder(spark, "words")
+    path = scratch_folder(spark, "words")
     count_words(docs, text_col, min_letters).where(F.col("n") >= min_count).write.parquet(path)
     words = spark.read.parquet(path)
     best = near_words(words).groupBy("word").agg(
@@ -193,7 +193,7 @@ def spelling_variants(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(common, F.col("_best.form")).alias("form"), F.when(common, -F.col("_best.less")).alias("form_n"),
     )
-    path = run_folder(spark, "forms")
+    path = scratch_folder(spark, "forms")
     found.write.parquet(path)
     found = spark.read.parquet(path)
     # Numbers grow by ``ratio`` with each link, which bounds the length of a chain.

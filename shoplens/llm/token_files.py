@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm.tokens import Encoder, in_batches, kept, read_vocabulary
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 LONGEST = 20  # bits of the longest code, and so of the lookup table's index
 BLOCK = 256  # ids per block
@@ -148,7 +148,7 @@ def write_token_files(
             rows = ((key, *_short(own)) for key, own in zip(batch.column(0).to_pylist(), ids))
             yield from in_batches(rows, pa.schema([("id", batch.column(0).type), ("wide", pa.bool_()), ("ids", pa.binary())]))
 
-    shared = run_folder(spark, "token-ids")
+    shared = scratch_folder(spark, "token-ids")
     docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         tokenize, f"id {id_type}, wide boolean, ids binary"
     ).write.option("compression", "zstd").parquet(shared)
@@ -181,8 +181,10 @@ def write_token_files(
                     ["id", "n_tokens", "blocks", "bits"],
                 )
 
-    coded = tokens.mapInArrow(encode, f"id {id_type}, n_tokens long, blocks array<long>, bits binary")
-    coded.repartitionByRange("id").sortWithinPartitions("id").write.parquet(f"{folder}/documents")
+    # Ranges are sampled from the rows that are sorted: sorting before coding codes each document once.
+    ordered = tokens.repartitionByRange("id").sortWithinPartitions("id")
+    coded = ordered.mapInArrow(encode, f"id {id_type}, n_tokens long, blocks array<long>, bits binary")
+    coded.write.parquet(f"{folder}/documents")
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:

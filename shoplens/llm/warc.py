@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.session import run_folder
+from shoplens.session import scratch_folder
 
 RECORD_END = "\r\n\r\n"
 MAGIC = "WARC/1."
@@ -130,7 +130,7 @@ def _entries(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
         .select("path", "start", size.cast("long").alias("size"), total.cast("long").alias("total"))
         .mapInArrow(_exits, "path string, start long, length long, places array<long>, exits array<long>")
     )
-    shared = run_folder(spark, "archive-splits")
+    shared = scratch_folder(spark, "archive-splits")
     splits.write.parquet(shared)
     splits = spark.read.parquet(shared)
     # Splits follow one another, so their lengths add up to absolute offsets.
