@@ -64,6 +64,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.model = self.tokenizer.model
         spec = json.loads(vocabulary)
         self.by_word = bool(spec["model"].get("end_of_word_suffix"))
         self.special = [token["content"].lower() for token in spec["added_tokens"]]
@@ -75,14 +76,20 @@ class Encoder:
 
     def _word_ids(self, word: str) -> bytes:
         """Latin words go straight to the library's model, without its steps for whole texts."""
-        # Some capitals have a small form beyond these letters.
-        latin = LATIN.fullmatch(word) and LATIN.fullmatch(word.lower())
+        lower = word.lower()
+        if word.isascii():
+            if lower.isalpha():
+                return self._part_ids(lower)
+            latin = LATIN.fullmatch(lower)
+        else:  # some capitals have a small form beyond these letters
+            latin = LATIN.fullmatch(word) and LATIN.fullmatch(lower)
         if not latin:
             return next(self._ids([word]))
         return b"".join(self.parts[part] for part in latin.groups() if part)
 
     def _part_ids(self, part: str) -> bytes:
-        return array("I", [t.id for t in self.tokenizer.model.tokenize(part.translate(self.letters))]).tobytes()
+        part = part if part.isascii() else part.translate(self.letters)
+        return array("I", [t.id for t in self.model.tokenize(part)]).tobytes()
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for done in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -90,7 +97,7 @@ class Encoder:
 
     def _lower(self, text: str) -> str:
         """The text in lower case, which leaves fewer words to know, unless that may change its ids."""
-        if CASED.search(text):
+        if not text.isascii() and CASED.search(text):
             return text
         lower = text.lower()
         return text if any(token in lower for token in self.special) else lower  # special tokens have a case
