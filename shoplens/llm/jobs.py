@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     decontaminate, fingerprints, licenses, packing, quality, search, secret_scan, sharding, simhash, token_counts, token_files, warc,
 )
+from shoplens.llm.tokens import MAX_KNOWN
 from shoplens.session import scratch_folder
 
 END_ID = 1
@@ -79,7 +80,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of 4096 tokens."""
-    pieces = packing.token_pieces(read(spark, data_dir, "documents"), vocabulary_file("word_bpe_49k.json"), END_ID)
+    docs = read(spark, data_dir, "documents")
+    pieces = packing.token_pieces(docs, vocabulary_file("word_bpe_49k.json"), END_ID, known_words=MAX_KNOWN)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

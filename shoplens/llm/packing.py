@@ -30,19 +30,21 @@ BLOCK_BITS = 14  # pieces of one size are ranked in blocks of this many bits of
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, end_id: int = 1, capacity: int = 4096, id_col: str = "doc_id",
-    text_col: str = "text",
+    text_col: str = "text", known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """Encode every whole text, close it with ``end_id`` and cut it into pieces.
 
     Returns the id, ``piece`` (from 0), ``start`` (ids of the document before the
     piece), ``length`` and ``ids`` (little-endian unsigned 32-bit).  A null or empty
     text is its end id alone.  Only documents longer than ``capacity`` are cut.
+    Each worker remembers the ids of ``known_words`` words: more save time, fewer
+    leave memory to sorts that carry the ids.
     """
     shared_words = docs.sparkSession.sparkContext.broadcast({"vocabulary": read_vocabulary(tokenizer_file)})
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id, KNOWN_WORDS))
+        encoder = kept(shared_words, "encoder", lambda: Encoder(shared_words.value["vocabulary"], end_id, known_words))
         for batch in batches:
             ids = encoder.encode(text.as_py() for text in batch.column(1))
             rows = (
