@@ -153,6 +153,23 @@ def test_segments_obey_kmeans_laws_on_real_data(spark):
     assert list(order.index) == sorted(order.index) and order["monetary_value"].is_monotonic_increasing
 
 
+@pytest.mark.parametrize("join_above", [100, 100_000])
+def test_every_customer_is_nearest_to_the_mean_of_its_segment(spark, join_above):
+    """However few steps a start may take, and whether or not like customers are joined for the starts."""
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(1000, 3)) * [1, 2, 4]
+    rows = [(f"c{i}", *map(float, p), 0, 1, float(p[2])) for i, p in enumerate(points)]
+    scaled = spark.createDataFrame(
+        rows, "customer_id string, recency_scaled double, frequency_scaled double, monetary_scaled double, "
+              "recency_days int, frequency_orders long, monetary_value double",
+    )
+    seg = segmentation.customer_segments(scaled, starts=2, max_iter=1, join_above=join_above).toPandas()
+    cluster = seg.set_index("customer_id")["cluster"].loc[[r[0] for r in rows]].to_numpy()
+    means = np.array([points[cluster == c].mean(axis=0) for c in range(4)])
+    away = ((points[:, None, :] - means) ** 2).sum(axis=2)
+    assert (away.argmin(axis=1) == cluster).all()
+
+
 def test_segments_do_not_depend_on_row_order(spark):
     scaled = tables.rfm_scaled(spark, data_dir("odd")).cache()
     first = segmentation.customer_segments(scaled)
