@@ -103,13 +103,13 @@ def test_refresh_resumes_without_rewriting(spark):
 def test_refresh_rebuilds_after_a_new_export(spark, tmp_path):
     """A finished table is kept only while the raw files stay the same."""
     for name in RAW_TABLES:
-        shutil.copy(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{data_dir('sf0.001')}/{name}.parquet", tmp_path / f"{name}.parquet")
     run = lambda: Refresh(spark, str(tmp_path), f"{tmp_path}/out")
     table = spark.range(3)
     run().publish("numbers", lambda: table)
     run().publish("numbers", lambda: table.limit(1))
     assert run().done("numbers") and run().table("numbers").count() == 3
-    shutil.copy(f"{data_dir('odd')}/order_lines.parquet", tmp_path)
+    shutil.copyfile(f"{data_dir('odd')}/order_lines.parquet", tmp_path / "order_lines.parquet")
     assert not run().done("numbers")
     run().publish("numbers", lambda: table.limit(1))
     assert run().table("numbers").count() == 1
