@@ -14,7 +14,16 @@ from shoplens.functions.cleaning import days_between
 
 PARTNERS = 5
 OFFERS = 5
-SPREAD = 32  # tasks that share the buyers of one product
+
+
+def _items(lines: DataFrame) -> DataFrame:
+    """The set of products of each order.
+
+    Orders are dealt out once, by id, for every join and count that builds on them.
+    """
+    return lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
+        "order_id", "product_id"
+    ).repartition("order_id").distinct()
 
 
 def products_bought_together(lines: DataFrame, top: int = PARTNERS) -> DataFrame:
@@ -31,9 +40,7 @@ def products_bought_together(lines: DataFrame, top: int = PARTNERS) -> DataFrame
     product's partners, so a product sold with nearly everything costs few
     rows per task.
     """
-    items = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).select(
-        "order_id", "product_id"
-    ).distinct()
+    items = _items(lines)
     sold = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     baskets = items.select(F.count_distinct("order_id")).scalar()
     left = items.select("order_id", F.col("product_id").alias("a"))
@@ -73,22 +80,29 @@ def customer_recommendations(rules: DataFrame, orders: DataFrame, lines: DataFra
     by the most confident rule that leads to it from one the customer owns,
     which is given as the reason (the smallest id on ties).  Orders without a
     customer belong to nobody; customers and products need no entry in their
-    tables.  Half of all customers may own the best-seller, so its owners are
-    dealt over several tasks, and its few rules go to each.
+    tables.
+
+    A customer's products travel together with the few that each leads to, so
+    what is owned already and what comes first is settled where they arrive.
     """
-    known = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    buyers = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
-    owned = known.join(buyers, "order_id").select("customer_id", "product_id").distinct()
-    dealt = owned.withColumn("_part", F.pmod(F.xxhash64("customer_id"), F.lit(SPREAD)))
-    everywhere = rules.select(
-        "product_id", "other_product_id", "confidence",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("_part")
-    )
-    candidates = dealt.join(everywhere, ["product_id", "_part"]).groupBy(
-        "customer_id", F.col("other_product_id").alias("product_id")
-    ).agg(F.min(F.struct((-F.col("confidence")).alias("less"), F.col("product_id").alias("because"))).alias("_best"))
-    offers = candidates.join(owned, ["customer_id", "product_id"], "left_anti").select(
-        "customer_id", "product_id", (-F.col("_best.less")).alias("score"), F.col("_best.because").alias("because_product_id")
+    buyers = orders.where(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).select(
+        "order_id", "customer_id"
+    ).repartition("order_id").distinct()
+    owned = _items(lines).join(buyers, "order_id").select("customer_id", "product_id").distinct()
+    # ``less`` ascends from the most confident rule; an owned product has none.
+    leads = rules.groupBy("product_id").agg(F.collect_list(
+        F.struct(F.col("other_product_id").alias("offer"), (-F.col("confidence")).alias("less"))
+    ).alias("_leads"))
+    own = F.array(F.struct(F.col("product_id").alias("offer"), F.lit(None).cast("double").alias("less")))
+    candidates = owned.join(leads, "product_id", "left").repartition("customer_id").select(
+        "customer_id", F.col("product_id").alias("because"), F.inline(F.concat(own, F.coalesce("_leads", F.array())))
+    ).groupBy("customer_id", "offer").agg(
+        F.bool_or(F.col("less").isNull()).alias("_owned"),
+        F.min(F.when(F.col("less").isNotNull(), F.struct("less", "because"))).alias("_best"),
+    ).where(~F.col("_owned"))
+    offers = candidates.select(
+        "customer_id", F.col("offer").alias("product_id"), (-F.col("_best.less")).alias("score"),
+        F.col("_best.because").alias("because_product_id"),
     )
     order = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id").asc())
     return offers.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).select(

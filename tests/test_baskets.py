@@ -40,6 +40,27 @@ def test_best_seller_has_its_five_best_partners(spark):
     assert all(lift[b, a] == x for (a, b), x in lift.items() if (b, a) in lift)
 
 
+def test_offers_deal_lines_and_orders_out_once(spark, tmp_path, capsys):
+    """Every step that goes by order shares one pass over the lines, and owned products are never offered."""
+    sales = {"o1": "AB", "o2": "AC", "o3": "AC", "o4": "A", "o5": "AB", "o6": "D"}
+    lines = spark.createDataFrame([(o, i, p) for o, ps in sales.items() for i, p in enumerate(ps)], LINE)
+    orders = spark.createDataFrame(
+        [("o1", "c1"), ("o1", "c1"), ("o2", "c2"), ("o3", None), ("o4", "c3"), ("o5", "c1"), ("o6", "c4")],
+        "order_id string, customer_id string",
+    )
+    for name, df in {"lines": lines, "orders": orders}.items():
+        df.write.parquet(f"{tmp_path}/{name}")
+    lines, orders = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("lines", "orders"))
+    offers = baskets.customer_recommendations(baskets.products_bought_together(lines), orders, lines)
+    assert sorted(map(tuple, offers.collect())) == [
+        ("c1", 1, "C", 2 / 5, "A"), ("c2", 1, "B", 2 / 5, "A"), ("c3", 1, "B", 2 / 5, "A"), ("c3", 2, "C", 2 / 5, "A"),
+    ]
+    capsys.readouterr()
+    offers.explain()
+    ran = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 2
+
+
 def test_sequences_across_the_days_of_busy_customers(spark):
     """A customer with most orders, several a day and some at the same time, and copies of orders."""
     rng = random.Random(4)
