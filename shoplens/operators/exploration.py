@@ -45,8 +45,12 @@ def monthly_orders_trend(valid: DataFrame, window: int = 3) -> DataFrame:
 
 def monthly_orders_growth(valid: DataFrame) -> DataFrame:
     """Percent change of monthly orders against the previous observed month."""
+    return _with_growth(monthly_orders(valid))
+
+
+def _with_growth(monthly: DataFrame) -> DataFrame:
     prev = F.lag("orders").over(Window.orderBy("month"))
-    return monthly_orders(valid).withColumn("growth_pct", (F.try_divide(F.col("orders"), prev) - 1) * 100)
+    return monthly.withColumn("growth_pct", (F.try_divide(F.col("orders"), prev) - 1) * 100)
 
 
 def monthly_on_time_rate(valid: DataFrame) -> DataFrame:
@@ -149,7 +153,10 @@ def customer_gmv_histogram(valid: DataFrame, cap_p: float = 0.99, bins: int = HI
 
 def customer_concentration(valid: DataFrame, fraction: float = TOP_CUSTOMER_FRACTION) -> DataFrame:
     """Revenue share of the top ``ceil(fraction * customers)`` customers."""
-    per_customer = gmv_by_customer(valid).select("gmv")
+    return _concentration(gmv_by_customer(valid).select("gmv"), fraction)
+
+
+def _concentration(per_customer: DataFrame, fraction: float = TOP_CUSTOMER_FRACTION) -> DataFrame:
     # Exact decimal arithmetic: ceil(0.2 * 35) is 7, not 8.
     top = top_k_sum(per_customer, "gmv", F.ceil(F.col("n") * F.lit(Decimal(str(fraction)))))
     return top.select(
@@ -235,10 +242,11 @@ KPI_NAMES = (
 def exploration_kpis(valid: DataFrame) -> DataFrame:
     """The fifteen headline KPIs as ``(kpi, valor)`` rows in a fixed order.
 
-    Each KPI grain (rows, customers, months, categories) is one aggregate;
-    the one-row results are combined and unpivoted.  The projected valid
-    rows are checkpointed once, because the percentile and top-share steps
-    run their own small jobs over them.
+    Each KPI grain (rows, customers, orders, categories) is one aggregate, so
+    ids are dealt out once per grain; the one-row results are combined and
+    unpivoted.  The projected valid rows and the customers' totals are
+    checkpointed, because the percentile and top-share steps run their own
+    small jobs over them.
     """
     checkpoint_root(valid.sparkSession)
     valid = valid.select(
@@ -248,8 +256,6 @@ def exploration_kpis(valid: DataFrame) -> DataFrame:
     lead = F.col("delivery_lead_time_days")
     delay = F.col("delay_vs_estimated_days")
     rows = valid.agg(
-        F.count_distinct("order_id").cast("double").alias("n_pedidos"),
-        F.count_distinct("customer_id").cast("double").alias("n_clientes"),
         F.sum("payment_value").alias("gmv_total_payment_value"),
         F.avg(F.coalesce(F.col("order_status").isin(*CANCEL_STATUSES), F.lit(False)).cast("double"))
         .alias("tasa_cancelacion"),
@@ -257,31 +263,40 @@ def exploration_kpis(valid: DataFrame) -> DataFrame:
         F.avg(F.when(lead >= 0, lead)).alias("lead_time_medio_dias"),
         F.avg(delay).alias("delay_medio_vs_estimado_dias"),
         F.avg(F.when(delay.isNotNull(), (delay > 0).cast("double"))).alias("share_pedidos_retrasados_vs_estimado"),
-        F.count_distinct("dominant_category").cast("double").alias("n_categorias_dominantes"),
-    ).withColumn(
-        "ticket_medio_payment_value", F.try_divide(F.col("gmv_total_payment_value"), F.col("n_pedidos"))
-    )
-    repeat = customer_order_counts(valid).agg(
-        F.avg((F.col("n_orders") >= 2).cast("double")).alias("share_clientes_recompra")
     )
+    per_customer = gmv_by_customer(valid).select("gmv", "orders").checkpoint(eager=True)
+    customers = per_customer.select(F.struct(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("orders") >= 2).cast("double")).alias("repeat")
+    )).scalar()
+    top20 = _concentration(per_customer.select("gmv")).select("top_gmv_share")
     p95 = exact_percentiles(lead_time_values(valid), "value", [0.95]).select(F.max("value"))
-    top20 = customer_concentration(valid).select(F.col("top_gmv_share").alias("share_gmv_top20_clientes"))
-    growth = monthly_orders_growth(valid).agg(
-        F.avg(F.when(~F.isnan("growth_pct") & (F.abs("growth_pct") != float("inf")), F.col("growth_pct")))
-        .alias("crecimiento_mensual_medio_pedidos_pct")
+    # An order belongs to one month, but copies may differ: it counts in each of theirs.
+    months = with_month(valid).groupBy("order_id").agg(F.collect_set("month").alias("_months")).select(
+        "order_id", F.posexplode("_months").alias("_i", "month")
+    ).groupBy("month").agg(
+        F.count("order_id").alias("orders"), F.count(F.when(F.col("_i") == 0, F.col("order_id"))).alias("_first")
     )
-    cats = _ranked_categories(valid).agg(
-        F.sum(F.when(F.col("rank") <= 3, F.col("gmv"))).alias("_top3"), F.sum("gmv").alias("_all")
-    ).select(F.when(F.col("_all") > 0, F.col("_top3") / F.col("_all")).alias("share_gmv_top3_categorias"))
-    # The other grains are one value each: scalar subqueries on the row-level aggregate.
+    growth = F.col("growth_pct")
+    orders = _with_growth(months).select(F.struct(
+        F.coalesce(F.sum("_first"), F.lit(0)).alias("n"),
+        F.avg(F.when(~F.isnan(growth) & (F.abs(growth) != float("inf")), growth)).alias("growth"),
+    )).scalar()
+    cats = _ranked_categories(valid).select(F.struct(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.col("rank") <= 3, F.col("gmv"))).alias("top3"),
+        F.sum("gmv").alias("all"),
+    )).scalar()
+    # The other grains are one row each: scalar subqueries on the row-level aggregate.
     one = rows.select(
         "*",
-        repeat.scalar().alias("share_clientes_recompra"),
+        orders.getField("n").cast("double").alias("n_pedidos"),
+        orders.getField("growth").alias("crecimiento_mensual_medio_pedidos_pct"),
+        customers.getField("n").cast("double").alias("n_clientes"),
+        customers.getField("repeat").alias("share_clientes_recompra"),
         p95.scalar().alias("lead_time_p95_dias"),
         top20.scalar().alias("share_gmv_top20_clientes"),
-        growth.scalar().alias("crecimiento_mensual_medio_pedidos_pct"),
-        cats.scalar().alias("share_gmv_top3_categorias"),
-    )
+        cats.getField("n").cast("double").alias("n_categorias_dominantes"),
+        F.when(cats.getField("all") > 0, cats.getField("top3") / cats.getField("all")).alias("share_gmv_top3_categorias"),
+    ).withColumn("ticket_medio_payment_value", F.try_divide(F.col("gmv_total_payment_value"), F.col("n_pedidos")))
     stacked = one.select(
         F.explode(F.array(*[
             F.struct(F.lit(i).alias("i"), F.lit(k).alias("kpi"), F.col(k).cast("double").alias("valor"))

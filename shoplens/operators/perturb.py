@@ -43,7 +43,7 @@ def shift_dates_to_target(processed: DataFrame, target: str = SHIFT_TARGET) -> D
 
 
 # Copies of one row are re-expanded in chunks of this many rows, so even a row
-# repeated millions of times is emitted by many tasks.
+# repeated millions of times takes little memory.
 COPY_CHUNK = 100_000
 
 
@@ -52,16 +52,16 @@ def _with_copy_number(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
 
     Identical rows are first collapsed to (row, count) with map-side
     combining, so a group of copies holding a large share of the table costs
-    one row per task; the copies are then re-created chunk by chunk, each
-    chunk in its own partition.  Which identical copy gets which number does
-    not change the output.
+    one row per task; the copies are then re-created where they are counted,
+    chunk by chunk.  Which identical copy gets which number does not change
+    the output.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     chunks = counted.select(
         *cols, "_n",
         F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / F.lit(chunk)))).alias("_chunk"),
-    ).repartition("order_id", "_chunk")
+    )
     first = F.col("_chunk") * F.lit(chunk)
     last = F.least(first + F.lit(chunk), F.col("_n")) - 1
     return chunks.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
@@ -94,8 +94,10 @@ def simulate_repeat_customers(
     pool = ranked.where(F.col("position") < size).select(
         F.col("position").alias("_slot"), F.col("customer_id").alias("_member")
     )
-    rows = _with_copy_number(processed).withColumn("_pool", size)
-    moved = (uniform_draw(_row_key(), seed, "move") < F.lit(rate)) & (F.col("_pool") > 0)
+    # Spark applies a condition on the pool alone, NULL or 0, before it deals the rows out;
+    # then those that move couldn't share that work with the others.
+    rows = _with_copy_number(processed).withColumn("_pool", F.coalesce(size, F.lit(0)))
+    moved = uniform_draw(_row_key(), seed, "move") < F.when(F.col("_pool") > 0, F.lit(rate)).otherwise(F.lit(0.0))
     slot = F.floor(uniform_draw(_row_key(), seed, "slot") * F.col("_pool")).cast("long")
     drawn = rows.withColumn("_moved", moved).withColumn("_slot", slot)
     rest = [c for c in ORDER_COLUMNS if c not in ("order_id", "customer_id")]

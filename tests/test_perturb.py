@@ -56,6 +56,24 @@ def test_repeat_customers_laws(processed):
     assert _share_ok(len(changed) / len(src), perturb.REPEAT_RATE, len(src))
 
 
+def test_rows_that_move_share_the_count_of_copies(spark, tmp_path, capsys):
+    """Whole rows are dealt out once, to count copies; those that stay and those that move build on it."""
+    processed = spark.createDataFrame(
+        [(f"o{i % 90}", f"c{i % 9}", "delivered", *[None] * 4) for i in range(100)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_approved_at timestamp_ntz, order_delivered_timestamp timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
+    )
+    processed.write.parquet(f"{tmp_path}/orders")
+    out = perturb.simulate_repeat_customers(spark.read.parquet(f"{tmp_path}/orders"))
+    assert len(out.collect()) == 100
+    capsys.readouterr()
+    out.explain()
+    ran = capsys.readouterr().out
+    dealt = [x for x in ran.split("== Initial Plan ==\n   Union")[0].split("\n")
+             if "Exchange hashpartitioning(order_id" in x and "Reused" not in x]
+    assert len(dealt) == 1
+
+
 def test_nothing_moves_without_customers(processed):
     nobody = processed.withColumn("customer_id", F.lit(None).cast("string"))
     got = perturb.simulate_repeat_customers(nobody)
