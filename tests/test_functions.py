@@ -191,3 +191,12 @@ def test_exact_medians_of_many_expressions(spark, monkeypatch, few, marks):
     df = spark.createDataFrame(rows, "k string, x double").repartition(5)
     got = S.medians(df, {k: F.when(F.col("k") == k, F.col("x")) for k in data})
     assert got == {k: float(np.median(xs)) if len(xs) else None for k, xs in data.items()}
+
+
+def test_medians_need_no_quantile_sketches(spark, monkeypatch):
+    """Sketches of every expression took far longer than counting; outliers of any size are no reason for them."""
+    monkeypatch.setattr(F, "percentile_approx", None)
+    xs = [(-1.0) ** i * 10.0 ** (i % 600 - 300) for i in range(6001)]
+    df = spark.createDataFrame([(x,) for x in xs], "x double")
+    got = S.medians(df, {"all": F.col("x"), "positive": F.when(F.col("x") > 0, F.col("x"))})
+    assert got == {"all": float(np.median(xs)), "positive": float(np.median([x for x in xs if x > 0]))}
